@@ -168,7 +168,7 @@ def _assign_by_join(points: DataFrame, centers: DataFrame, group: str) -> DataFr
 
 def _member_sums(assigned: DataFrame, group: str, dims: int) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.sum(F.element_at("features", i + 1)).alias(f"s{i}") for i in range(dims)
+        F.sum(F.try_element_at("features", F.lit(i + 1))).alias(f"s{i}") for i in range(dims)
     ] + [F.max(F.size("features")).alias("dim")]
     return assigned.groupBy(group, "center_index").agg(*aggs)
 
