@@ -8,6 +8,7 @@ are broadcast only after their row count has been checked.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -25,9 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder for checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; iterative jobs need a shared folder for checkpoints"
+            )
+        # A single-machine session: its own disk is the shared folder.
+        root = tempfile.mkdtemp(prefix="pointsieve-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
