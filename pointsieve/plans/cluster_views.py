@@ -213,7 +213,7 @@ def labelled_points_export(spark: SparkSession, base: str) -> DataFrame:
     )
     path = f"{output_root(spark)}/labelled_points"
     (
-        scored.repartition(DS)
+        scored.sortWithinPartitions(DS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DS)
@@ -266,31 +266,37 @@ FROM d GROUP BY point_id, dataset_id
 """
 
 
-def micro_clusters(points: DataFrame, k: int | str, init: str = "first_k", seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """k-means micro-clusters of scaled points per dataset.
+def micro_clusters(
+    points: DataFrame,
+    k: int | str,
+    init: str = "first_k",
+    seed: int = 42,
+    group: str = DS,
+    id_col: str = "point_id",
+) -> tuple[DataFrame, DataFrame]:
+    """k-means micro-clusters of scaled points per group (dataset or file).
 
     Returns ``(labelled, summaries)``: every point with ``micro_cluster``,
     ``micro_cx`` and ``micro_cy`` (its model centre), and per non-empty
     micro-cluster its n, member coordinate sums and model centre.
     """
     pts = points.withColumn("features", F.array("x_scaled", "y_scaled"))
-    centers, assigned = lloyd(pts, DS, "point_id", k, init=init, seed=seed)
+    centers, assigned = lloyd(pts, group, id_col, k, init=init, seed=seed)
     model = centers.select(
-        DS, "center_index", F.col("center")[0].alias("micro_cx"), F.col("center")[1].alias("micro_cy")
+        group, "center_index", F.col("center")[0].alias("micro_cx"), F.col("center")[1].alias("micro_cy")
     )
-    labelled = assigned.drop("features", "sq_distance").join(bounded_broadcast(model), [DS, "center_index"])
+    labelled = assigned.drop("features", "sq_distance").join(bounded_broadcast(model), [group, "center_index"])
     labelled = labelled.withColumnRenamed("center_index", "micro_cluster")
-    summaries = (
-        cluster_centroids(labelled, [DS, "micro_cluster", "micro_cx", "micro_cy"])
-        .select(DS, "micro_cluster", "micro_cx", "micro_cy", "n", "sum_x", "sum_y")
+    summaries = cluster_centroids(labelled, [group, "micro_cluster", "micro_cx", "micro_cy"]).select(
+        group, "micro_cluster", "micro_cx", "micro_cy", "n", "sum_x", "sum_y"
     )
     return labelled, summaries
 
 
-def merge_micro_clusters(summaries: DataFrame, target: int | str = TARGET_CLUSTERS) -> DataFrame:
-    """Mapping (dataset_id, micro_cluster, cluster), starting from model-centre
+def merge_micro_clusters(summaries: DataFrame, target: int | str = TARGET_CLUSTERS, group: str = DS) -> DataFrame:
+    """Mapping (group, micro_cluster, cluster), starting from model-centre
     distances."""
-    return merge_clusters(summaries, DS, "micro_cluster", target, centers=("micro_cx", "micro_cy"))
+    return merge_clusters(summaries, group, "micro_cluster", target, centers=("micro_cx", "micro_cy"))
 
 
 def kmeans_merge_clusters(spark: SparkSession, base: str) -> DataFrame:
