@@ -59,18 +59,9 @@ def radius_counts(points: DataFrame, keys: list[str], x: str, y: str, eps: str =
     return points.join(counted, [*keys, x, y])
 
 
-def density_roles(
-    points: DataFrame,
-    keys: list[str],
-    x: str,
-    y: str,
-    eps: str = "eps",
-    min_samples: str = "min_samples",
-    slack: float = 0.0,
-) -> DataFrame:
-    """Every row of ``points`` with ``is_core`` and ``is_noise``."""
-    pts = points.withColumns({"eps": F.col(eps).cast("double"), "min_samples": F.col(min_samples).cast("long")})
-    pos = cut_lineage(weighted_positions(pts, keys, x, y, ["eps", "min_samples"]))
+def position_roles(pos: DataFrame, keys: list[str], slack: float = 0.0) -> DataFrame:
+    """Distinct positions ``(keys, x, y, w, eps, min_samples)`` with ``is_core``
+    and ``core_weight`` (weight of core positions within eps; null for a core)."""
     side = F.col("eps") / F.lit(CELL_DIVISOR)
     cells = pos.withColumns({"gx": F.floor(F.col("x") / side), "gy": F.floor(F.col("y") / side)})
     cell_weight = cells.groupBy(*keys, "gx", "gy").agg(F.sum("w").alias("cell_w"))
@@ -85,13 +76,38 @@ def density_roles(
     roles = cells.join(counted, [*keys, "x", "y"], "left").withColumn(
         "is_core", F.col("dense") | (F.coalesce(F.col("neighbours"), F.lit(0)) >= F.col("min_samples"))
     )
-    roles = cut_lineage(roles.select(*keys, "x", "y", "w", "eps", "is_core"))
+    roles = cut_lineage(roles.select(*keys, "x", "y", "w", "eps", "min_samples", "is_core"))
     cores = roles.where("is_core").select(*keys, "x", "y", "w", "eps")
     candidates = roles.where(~F.col("is_core")).select(*keys, "x", "y", "eps")
     near_core = neighbour_weights(_as_queries(candidates, keys), cores, keys, slack=slack).select(
         *keys, F.col("qx").alias("x"), F.col("qy").alias("y"), F.col("weight").alias("core_weight")
     )
-    labelled = roles.join(near_core, [*keys, "x", "y"], "left").select(
+    return roles.join(near_core, [*keys, "x", "y"], "left")
+
+
+def density_positions(
+    points: DataFrame, keys: list[str], x: str, y: str, eps: str = "eps", min_samples: str = "min_samples"
+) -> tuple[DataFrame, DataFrame]:
+    """``(points with eps and min_samples as typed columns, their distinct
+    weighted positions)``."""
+    pts = points.withColumns({"eps": F.col(eps).cast("double"), "min_samples": F.col(min_samples).cast("long")})
+    pos = cut_lineage(weighted_positions(pts, keys, x, y, ["eps", "min_samples"]))
+    return pts, pos
+
+
+def density_roles(
+    points: DataFrame,
+    keys: list[str],
+    x: str,
+    y: str,
+    eps: str = "eps",
+    min_samples: str = "min_samples",
+    slack: float = 0.0,
+) -> DataFrame:
+    """Every row of ``points`` with ``is_core`` and ``is_noise``."""
+    pts, pos = density_positions(points, keys, x, y, eps, min_samples)
+    roles = position_roles(pos, keys, slack)
+    labelled = roles.select(
         *keys,
         F.col("x").alias(x),
         F.col("y").alias(y),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.operators.clustering import cluster_ordinals
+from pointsieve.operators.components import density_labels
 from pointsieve.operators.density import density_roles, radius_counts as count_within
 from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
@@ -197,3 +198,21 @@ SELECT count(*) AS pairs FROM pts a JOIN pts b ON a.event_type IS NOT DISTINCT F
  AND sqrt((a.x_scaled - b.x_scaled) * (a.x_scaled - b.x_scaled)
         + (a.y_scaled - b.y_scaled) * (a.y_scaled - b.y_scaled)) <= 0.035
 """
+
+
+def dbscan_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Density role (core, border, noise) and component of every point within
+    its dataset (eps 0.035, min_samples 57); components are named by their
+    smallest core point id, noise is -1."""
+    pts = _with_defaults(scaled_point_table(spark, base))
+    labelled = density_labels(pts, [DS], "x_scaled", "y_scaled", "point_id")
+    return labelled.select("point_id", DS, "role", "component")
+
+
+def density_component_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Core and border points of every density component per dataset."""
+    labels = dbscan_labels(spark, base).where(F.col("component") != -1)
+    return labels.groupBy(DS, "component").agg(
+        F.sum((F.col("role") == "core").cast("long")).alias("cores"),
+        F.sum((F.col("role") == "border").cast("long")).alias("borders"),
+    )
