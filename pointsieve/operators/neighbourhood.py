@@ -151,3 +151,100 @@ def neighbour_weights(
             break
     combined = reduce(DataFrame.unionByName, parts)
     return combined.groupBy(*keys, "qx", "qy", *tags).agg(F.sum("weight").alias("weight"))
+
+
+NN_MAX_LEVEL = 40
+
+
+def _quad_index(v: Column, level: int) -> Column:
+    return F.floor(v * F.lit(float(2**level))).cast("long")
+
+
+def _quad_summaries(data: DataFrame, keys: list[str], level: int) -> DataFrame:
+    return (
+        data.withColumns({"ci": _quad_index(F.col("x"), level), "cj": _quad_index(F.col("y"), level)})
+        .groupBy(*keys, "ci", "cj")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("x").alias("bx0"),
+            F.max("x").alias("bx1"),
+            F.min("y").alias("by0"),
+            F.max("y").alias("by1"),
+        )
+    )
+
+
+def nearest_other(
+    queries: DataFrame,
+    positions: DataFrame,
+    keys: list[str],
+    leaf_rows: int = LEAF_ROWS,
+    max_level: int = NN_MAX_LEVEL,
+) -> DataFrame:
+    """Distance from each query position (one of ``positions``) to the nearest
+    other distinct position of its group: ``(*keys, x, y, distance)``; null
+    when the group has no other position.
+
+    Best-first descent of a quad-grid over the unit square: per query, cells
+    farther than the best farthest-corner distance of any non-empty cell are
+    pruned, small cells are checked point by point and large ones split.
+    The cell holding the true nearest neighbour is never pruned, since its
+    box is no farther than that neighbour, which is no farther than any
+    bound.
+    """
+    data = cut_lineage(positions.select(*keys, "x", "y"))
+    first = _quad_summaries(data, keys, 0).select(*keys, "ci", "cj")
+    frontier = cut_lineage(
+        queries.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy")).join(first, keys)
+    )
+    found: list[DataFrame] = []
+    best = None
+    for level in range(max_level + 1):
+        cells = bounded_broadcast(_quad_summaries(data, keys, level))
+        cand = frontier.join(cells, [*keys, "ci", "cj"])
+        own = (_quad_index(F.col("qx"), level) == F.col("ci")) & (_quad_index(F.col("qy"), level) == F.col("cj"))
+        cand = cand.withColumn("others", F.col("rows") - F.when(own, 1).otherwise(0)).where(F.col("others") > 0)
+        near_x = F.greatest(F.col("bx0") - F.col("qx"), F.lit(0.0), F.col("qx") - F.col("bx1"))
+        near_y = F.greatest(F.col("by0") - F.col("qy"), F.lit(0.0), F.col("qy") - F.col("by1"))
+        far_x = F.greatest(F.abs(F.col("qx") - F.col("bx0")), F.abs(F.col("qx") - F.col("bx1")))
+        far_y = F.greatest(F.abs(F.col("qy") - F.col("by0")), F.abs(F.col("qy") - F.col("by1")))
+        cand = cand.withColumns(
+            {"near": F.sqrt(near_x * near_x + near_y * near_y), "far": F.sqrt(far_x * far_x + far_y * far_y)}
+        )
+        bound = cand.groupBy(*keys, "qx", "qy").agg(F.min("far").alias("bound"))
+        if best is not None:
+            bound = bound.join(best, [*keys, "qx", "qy"], "left").select(
+                *keys, "qx", "qy", F.least("bound", F.coalesce("best", "bound")).alias("bound")
+            )
+        cand = cut_lineage(cand.join(bound, [*keys, "qx", "qy"]).where(F.col("near") <= F.col("bound")))
+        last = level == max_level
+        leaf = cand if last else cand.where(F.col("rows") <= leaf_rows)
+        members = data.withColumns({"ci": _quad_index(F.col("x"), level), "cj": _quad_index(F.col("y"), level)})
+        exact = (
+            leaf.select(*keys, "qx", "qy", "ci", "cj")
+            .join(members, [*keys, "ci", "cj"])
+            .where((F.col("x") != F.col("qx")) | (F.col("y") != F.col("qy")))
+            .groupBy(*keys, "qx", "qy")
+            .agg(F.min(_dist(F.col("qx"), F.col("qy"), F.col("x"), F.col("y"))).alias("best"))
+        )
+        exact = cut_lineage(exact)
+        found.append(exact)
+        best = exact if best is None else best.unionByName(exact).groupBy(*keys, "qx", "qy").agg(F.min("best").alias("best"))
+        best = cut_lineage(best)
+        if last:
+            break
+        split = cand.where(F.col("rows") > leaf_rows).join(best, [*keys, "qx", "qy"], "left").where(
+            F.col("best").isNull() | (F.col("near") <= F.col("best"))
+        )
+        kids = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _CHILDREN])
+        frontier = split.withColumn("k", F.explode(kids)).select(
+            *keys, "qx", "qy", (F.col("ci") * 2 + F.col("k.a")).alias("ci"), (F.col("cj") * 2 + F.col("k.b")).alias("cj")
+        )
+        frontier = cut_lineage(frontier)
+        if frontier.isEmpty():
+            break
+    return queries.select(*keys, "x", "y").join(
+        best.select(*keys, F.col("qx").alias("x"), F.col("qy").alias("y"), F.col("best").alias("distance")),
+        [*keys, "x", "y"],
+        "left",
+    )

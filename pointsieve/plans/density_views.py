@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from pointsieve.operators.clustering import cluster_ordinals
 from pointsieve.operators.components import density_labels
-from pointsieve.operators.density import density_roles, radius_counts as count_within
+from pointsieve.functions.numbering import expand_weighted, number_weighted
+from pointsieve.operators.density import density_roles, weighted_positions, radius_counts as count_within
+from pointsieve.operators.neighbourhood import nearest_other
+from pointsieve.session import cut_lineage
 from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
 from pointsieve.plans.table_views import EVENT_POINTS_CTE, event_points
@@ -216,3 +219,25 @@ def density_component_summary(spark: SparkSession, base: str) -> DataFrame:
         F.sum((F.col("role") == "core").cast("long")).alias("cores"),
         F.sum((F.col("role") == "border").cast("long")).alias("borders"),
     )
+
+
+def k_distance_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted distances from each point to its nearest other point in its
+    dataset, numbered 1..n per dataset: the curve used to choose eps.
+
+    Points sharing a position are each other's nearest neighbours (distance
+    0); other positions get an exact nearest-neighbour search.  Positions are
+    numbered with a distributed weighted rank, and repeated positions are
+    expanded back to one row per point in bounded chunks.
+    """
+    pts = scaled_point_table(spark, base)
+    pos = cut_lineage(weighted_positions(pts, [DS], "x_scaled", "y_scaled"))
+    nearest = nearest_other(pos.where(F.col("w") == 1), pos, [DS])
+    repeated = pos.where(F.col("w") > 1).select(DS, "x", "y", "w", F.lit(0.0).alias("distance"))
+    unique = nearest.where(F.col("distance").isNotNull()).select(
+        DS, "x", "y", F.lit(1).cast("long").alias("w"), "distance"
+    )
+    weighted = repeated.unionByName(unique)
+    numbered = number_weighted(weighted, [DS], ["distance", "x", "y"], "w")
+    rows = expand_weighted(numbered, "w", "start")
+    return rows.select(DS, F.col("position").cast("long").alias("position"), "distance")
