@@ -102,23 +102,25 @@ def _centre_table(rows, group: str) -> dict:
     return table
 
 
-def _nearest_batches(batches, table, group: str):
+def _nearest_batches(batches, table, group: str, dims: int):
     """Nearest centre of every row of every Arrow batch, group by group."""
+    cols = [f"__f{i}" for i in range(dims)]
     for pdf in batches:
         best = np.full(len(pdf), -1, dtype=np.int32)
         dist = np.full(len(pdf), np.nan)
+        coords = pdf[cols].to_numpy(dtype=np.float64)
         for g, rows in pdf.groupby(group, sort=False).indices.items():
             if g not in table:
                 continue
             ids, cc = table[g]
-            feats = np.stack(pdf["features"].to_numpy()[rows]).astype(np.float64)
+            feats = coords[rows, : cc.shape[1]]
             for lo in range(0, len(rows), CHUNK):
                 part = feats[lo : lo + CHUNK]
                 d = ((part[:, None, :] - cc[None, :, :]) ** 2).sum(axis=2)
                 pick = np.argmin(d, axis=1)
                 best[rows[lo : lo + CHUNK]] = ids[pick]
                 dist[rows[lo : lo + CHUNK]] = d[np.arange(len(part)), pick]
-        out = pdf.copy()
+        out = pdf.drop(columns=cols)
         out["center_index"] = best
         out["sq_distance"] = dist
         yield out
@@ -137,15 +139,20 @@ def assign_nearest(points: DataFrame, centers: DataFrame, group: str, rows: list
         return _assign_by_join(points, centers, group)
     spark = points.sparkSession
     table = spark.sparkContext.broadcast(_centre_table(rows, group))
+    dims = max((len(r["center"]) for r in rows), default=0)
+    # Coordinates travel to the kernel as plain double columns.
+    flat = points.withColumns(
+        {f"__f{i}": F.try_element_at("features", F.lit(i + 1)) for i in range(dims)}
+    )
     schema = T.StructType(
         points.schema.fields
         + [T.StructField("center_index", T.IntegerType()), T.StructField("sq_distance", T.DoubleType())]
     )
 
     def kernel(batches):
-        yield from _nearest_batches(batches, table.value, group)
+        yield from _nearest_batches(batches, table.value, group, dims)
 
-    out = points.mapInPandas(kernel, schema)
+    out = flat.mapInPandas(kernel, schema)
     return out.where(F.col("center_index") >= 0)
 
 
@@ -191,7 +198,12 @@ def lloyd(
     A centre without members stays where it is.
     """
     spark = points.sparkSession
-    feats = cut_lineage(points.select(group, id_col, "features"))
+    feats = points.select(group, id_col, "features")
+    # Rounds are CPU-bound: spread the points over at least every core.
+    cores = spark.sparkContext.defaultParallelism
+    if feats.rdd.getNumPartitions() < cores:
+        feats = feats.repartition(cores)
+    feats = cut_lineage(feats)
     dims = feats.agg(F.max(F.size("features"))).collect()[0][0] or 0
     centers, rows = _materialise(spark, initial_centers(feats, group, id_col, k, init, seed))
     for _ in range(rounds):
@@ -204,11 +216,17 @@ def lloyd(
             # Small model: update the collected centre rows in place; a
             # centre without members keeps its position.
             update = {(r[group], r["center_index"]): r["moved"] for r in moved.collect()}
-            rows = [
+            new_rows = [
                 T.Row(**{group: r[group], "center_index": r["center_index"],
                          "center": update.get((r[group], r["center_index"]), r["center"])})
                 for r in rows
             ]
+            # A round that moves no centre is a fixed point: every later
+            # round would repeat it exactly.
+            settled = all(list(a["center"]) == list(b["center"]) for a, b in zip(rows, new_rows))
+            rows = new_rows
+            if settled:
+                break
             continue
         centers = centers.join(moved, [group, "center_index"], "left").select(
             group, "center_index", F.coalesce("moved", "center").alias("center")

@@ -16,7 +16,7 @@ from pointsieve.operators.components import density_labels
 from pointsieve.functions.numbering import expand_weighted, number_weighted
 from pointsieve.operators.density import density_roles, weighted_positions, radius_counts as count_within
 from pointsieve.operators.neighbourhood import nearest_other
-from pointsieve.session import cut_lineage
+from pointsieve.session import bounded_broadcast, cut_lineage
 from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
 from pointsieve.plans.table_views import EVENT_POINTS_CTE, event_points
@@ -101,7 +101,7 @@ def dbscan_outliers_configured(spark: SparkSession, base: str) -> DataFrame:
     params = read_table(spark, base, "detector_params")
     pts = scaled_point_table(spark, base)
     conf = settings_for(pts.select(DS).distinct(), params, "dbscan").select(DS, "eps", "min_samples")
-    roles = density_roles(pts.join(F.broadcast(conf), DS), [DS], "x_scaled", "y_scaled")
+    roles = density_roles(pts.join(bounded_broadcast(conf), DS), [DS], "x_scaled", "y_scaled")
     return roles.where("is_noise").select("point_id", DS, "x", "y", "eps", F.col("min_samples").cast("int"))
 
 
@@ -136,7 +136,7 @@ def cluster_density_input(spark: SparkSession, base: str) -> DataFrame:
     conf = conf.select(
         DS, "cluster", "ordinal", F.coalesce(per_ordinal, F.col("eps")).alias("eps"), "min_samples"
     )
-    return pts.join(F.broadcast(conf), [DS, "cluster"])
+    return pts.join(bounded_broadcast(conf), [DS, "cluster"])
 
 
 def merged_cluster_dbscan_outliers(spark: SparkSession, base: str) -> DataFrame:

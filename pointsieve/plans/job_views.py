@@ -30,7 +30,7 @@ from pointsieve.operators.zscore import score_zscores
 from pointsieve.plans.cluster_views import DENSITY_K, ZSCORE_K, merge_micro_clusters, micro_clusters
 from pointsieve.plans.common import complete_point_table, dataset_ranges, scale_points
 from pointsieve.plans.density_views import EPS, MIN_SAMPLES
-from pointsieve.session import output_root
+from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.lines import parsed_lines
 from pointsieve.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def dbscan_outlier_job(spark: SparkSession, base: str) -> DataFrame:
     root = f"{output_root(spark)}/dbscan_job"
     _, _, clustered = clustered_points(spark, base, DENSITY_K)
     ords = cluster_ordinals(clustered, [DS], "cluster")
-    pts = clustered.join(F.broadcast(ords), [DS, "cluster"]).withColumns(
+    pts = clustered.join(bounded_broadcast(ords), [DS, "cluster"]).withColumns(
         {"eps": F.lit(EPS), "min_samples": F.lit(MIN_SAMPLES)}
     )
     roles = density_roles(pts, [DS, "cluster"], "x_scaled", "y_scaled")

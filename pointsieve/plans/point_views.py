@@ -20,7 +20,7 @@ from pointsieve.plans.common import (
     scaled_point_table,
     with_quadrants,
 )
-from pointsieve.session import output_root
+from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.points import distinct_points as unique_points
 from pointsieve.sources.points import quarantined_points, read_points
 from pointsieve.sources.settings import settings_for
@@ -105,7 +105,7 @@ def cluster_members(spark: SparkSession, base: str) -> DataFrame:
         .distinct()
     )
     s = scaled_point_table(spark, base)
-    return s.join(F.broadcast(chosen), "dataset_id", "left_semi").select(
+    return s.join(bounded_broadcast(chosen), "dataset_id", "left_semi").select(
         "point_id", "dataset_id", "x_scaled", "y_scaled"
     )
 

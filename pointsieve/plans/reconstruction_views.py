@@ -23,7 +23,7 @@ from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
 from pointsieve.plans.density_views import EVENT_KEYS, _event_groups
 from pointsieve.plans.table_views import EVENT_POINTS_CTE, event_points
-from pointsieve.session import output_root
+from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.settings import settings_for
 from pointsieve.sources.tables import read_table
 from pointsieve.sources.vectors import checked_vectors, scale_vectors
@@ -113,7 +113,7 @@ def configured_percentile_outliers(spark: SparkSession, base: str) -> DataFrame:
     params = read_table(spark, base, "detector_params")
     scored = dataset_errors(spark, base)
     conf = settings_for(scored.select(DS).distinct(), params, "autoencoder").select(DS, "quantile")
-    scored = scored.join(F.broadcast(conf), DS)
+    scored = scored.join(bounded_broadcast(conf), DS)
     flagged = flag_above_quantile(scored, [DS], "quantile")
     return flagged.where("is_outlier").select("point_id", DS, "error", "quantile")
 

@@ -99,7 +99,7 @@ def configured_detector_job(spark: SparkSession, base: str) -> DataFrame:
                 F.element_at("eps_by_ordinal", F.col("ordinal") + 1),
             )
             ords = ords.select(DS, "cluster", F.coalesce(per_ordinal, F.col("eps")).alias("eps"), "min_samples")
-            roles = density_roles(clustered.join(F.broadcast(ords), keys), keys, "x_scaled", "y_scaled")
+            roles = density_roles(clustered.join(bounded_broadcast(ords), keys), keys, "x_scaled", "y_scaled")
             hits = roles.where("is_noise")
         else:
             scored = score_reconstruction(clustered, keys).join(conf.select(DS, "quantile"), DS)

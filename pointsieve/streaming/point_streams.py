@@ -93,7 +93,7 @@ class PointStore:
         stored = self.spark.read.schema(POINTS_SCHEMA).parquet(self.path).drop("batch_id")
         if datasets is None:
             return stored
-        return stored.join(F.broadcast(datasets), DS, "left_semi")
+        return stored.join(bounded_broadcast(datasets), DS, "left_semi")
 
 
 def _maintain(
@@ -116,10 +116,10 @@ def _maintain(
         datasets = hit.select(DS).distinct()
         computed = recompute(store.read(datasets))
         columns = computed.columns
-        fresh = computed.join(F.broadcast(hit), keys, "left_semi")
+        fresh = computed.join(hit, keys, "left_semi")
         previous = result.read()
         if previous is not None:
-            kept = previous.join(F.broadcast(hit), keys, "left_anti")
+            kept = previous.join(hit, keys, "left_anti")
             fresh = kept.unionByName(fresh)
         result.write(fresh.select(*columns))
 
