@@ -41,7 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROUND_DIGITS = 12
 # Points handled per numpy distance matrix, bounding worker memory to
 # CHUNK x k x dims doubles.
-CHUNK = 2048
+CHUNK = 8192
 
 
 def _sq_dist(features: Column, center: Column) -> Column:
@@ -116,7 +116,11 @@ def _nearest_batches(batches, table, group: str, dims: int):
             feats = coords[rows, : cc.shape[1]]
             for lo in range(0, len(rows), CHUNK):
                 part = feats[lo : lo + CHUNK]
-                d = ((part[:, None, :] - cc[None, :, :]) ** 2).sum(axis=2)
+                # Squared differences summed axis by axis, in axis order.
+                d = np.zeros((len(part), len(ids)))
+                for j in range(cc.shape[1]):
+                    diff = part[:, j : j + 1] - cc[None, :, j]
+                    d += diff * diff
                 pick = np.argmin(d, axis=1)
                 best[rows[lo : lo + CHUNK]] = ids[pick]
                 dist[rows[lo : lo + CHUNK]] = d[np.arange(len(part)), pick]

@@ -3,6 +3,7 @@ reads, ingest with a quarantine of bad lines, and a per-file header audit."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,8 @@ def point_file_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Raw point files parsed into typed points: valid lines are written as a
     point table, bad lines with their text to a quarantine table, and per-file
     counts of valid, header and quarantined lines to a report."""
-    lines = classified_lines(spark, base)
+    # Parsed once, written three ways.
+    lines = classified_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     root = output_root(spark)
     body = lines.where(~F.col("header"))
     body.where("valid").select("line_id", "file_id", "dataset_id", "line_no", "x", "y").write.mode(
@@ -88,6 +90,7 @@ def point_file_ingest(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("header").cast("long")).alias("header"),
         F.sum((~F.col("valid") & ~F.col("header")).cast("long")).alias("quarantined"),
     ).write.mode("overwrite").parquet(f"{root}/file_line_counts")
+    lines.unpersist()
     good = spark.read.parquet(f"{root}/file_points").withColumn("valid", F.lit(True))
     bad = spark.read.parquet(f"{root}/quarantined_lines").select(
         "line_id",
