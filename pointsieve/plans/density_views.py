@@ -131,7 +131,7 @@ def cluster_density_input(spark: SparkSession, base: str) -> DataFrame:
     conf = settings_for(ords, params, "dbscan")
     per_ordinal = F.when(
         F.col("eps_by_ordinal").isNotNull() & (F.size("eps_by_ordinal") > F.col("ordinal")),
-        F.element_at("eps_by_ordinal", F.col("ordinal") + 1),
+        F.try_element_at("eps_by_ordinal", F.col("ordinal") + 1),
     )
     conf = conf.select(
         DS, "cluster", "ordinal", F.coalesce(per_ordinal, F.col("eps")).alias("eps"), "min_samples"

@@ -96,7 +96,7 @@ def configured_detector_job(spark: SparkSession, base: str) -> DataFrame:
             ords = cluster_ordinals(clustered, [DS], "cluster").join(conf, DS)
             per_ordinal = F.when(
                 F.col("eps_by_ordinal").isNotNull() & (F.size("eps_by_ordinal") > F.col("ordinal")),
-                F.element_at("eps_by_ordinal", F.col("ordinal") + 1),
+                F.try_element_at("eps_by_ordinal", F.col("ordinal") + 1),
             )
             ords = ords.select(DS, "cluster", F.coalesce(per_ordinal, F.col("eps")).alias("eps"), "min_samples")
             roles = density_roles(clustered.join(bounded_broadcast(ords), keys), keys, "x_scaled", "y_scaled")

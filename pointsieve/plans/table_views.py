@@ -42,8 +42,8 @@ def event_band_points(spark: SparkSession, base: str) -> DataFrame:
 def embedding_points(spark: SparkSession, base: str) -> DataFrame:
     """vec_id, label, x, y (the first two components) and their scaled values."""
     emb = read_table(spark, base, "embeddings")
-    first = F.element_at("embedding", 1).cast("double")
-    second = F.element_at("embedding", 2).cast("double")
+    first = F.try_element_at("embedding", F.lit(1)).cast("double")
+    second = F.try_element_at("embedding", F.lit(2)).cast("double")
     usable = F.col("embedding").isNotNull() & (F.size("embedding") >= 2) & is_finite(first) & is_finite(second)
     pts = emb.where(usable).select("vec_id", "label", first.alias("x"), second.alias("y"))
     return minmax_scale(pts, [], ["x", "y"])
