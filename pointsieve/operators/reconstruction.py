@@ -146,7 +146,7 @@ def score_vectors(df: DataFrame, keys: list[str], features: str, axes: DataFrame
 
 # ------------------------------------------------------- trained network
 
-# Layer widths of the reference network: 2 -> 2 -> 3 -> 2 -> 1 -> 2 -> 3 -> 2.
+# Layer widths of the layered autoencoder: 2 -> 2 -> 3 -> 2 -> 1 -> 2 -> 3 -> 2.
 LAYER_WIDTHS = (2, 2, 3, 2, 1, 2, 3, 2)
 
 
@@ -155,7 +155,8 @@ def _adam_fit(mu, cov, n, widths, lr, epochs, batch, seed, max_steps):
 
     The loss is quadratic in the data, so its value and exact gradient over
     the whole group follow from 2d sigma points that share its mean and
-    covariance.  One step per mini-batch the reference would take, up to
+    covariance.  One step per mini-batch of the training schedule
+    (epochs x ceil(n / batch)), up to
     ``max_steps``.
     """
     d = len(mu)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pointsieve.functions.scaling import column_ranges, minmax_scale
 from pointsieve.sources.points import complete_points, read_points
 
-# DuckDB prelude shared by the reference SQL of the point queries: complete
+# DuckDB prelude shared by the SQL statements of the point queries: complete
 # points one row per point_id, their per-dataset extremes and scaled values.
 SCALED_POINTS_CTE = """
 complete AS (

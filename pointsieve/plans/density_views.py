@@ -2,7 +2,7 @@
 dataset, per merged cluster and per event type.
 
 Scaled coordinates are used throughout, so eps = 0.035 is in unit-square
-units.  The reference SQL states each result as a plain distance self-join;
+units.  The ``*_SQL`` statements give each result as a plain distance self-join;
 the Spark plans never form those pairs (see ``operators.neighbourhood``).
 """
 
@@ -24,7 +24,7 @@ from pointsieve.sources.settings import settings_for
 from pointsieve.sources.tables import read_table
 
 DS = "dataset_id"
-# Density settings of the reference detector, in scaled units.
+# Default density settings, in scaled units.
 EPS = 0.035
 MIN_SAMPLES = 57
 

@@ -20,7 +20,7 @@ def positional_csv_points(spark: SparkSession, base: str) -> DataFrame:
     return parsed_lines(lines).select(*LINE_COLUMNS)
 
 
-# DuckDB statement of the field rules, shared by the reference SQL below.
+# DuckDB statement of the field rules, shared by the SQL statements below.
 PARSED_LINES_CTE = r"""
 pl AS (
     SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM point_lines

@@ -53,7 +53,7 @@ def spark():
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
-    """Runs reference SQL over views named after the tables in ``base``."""
+    """Runs an SQL statement over views named after the tables in ``base``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:

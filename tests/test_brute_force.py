@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force NumPy versions
+"""Queries without an SQL statement, checked against brute-force NumPy versions
 or their laws on the smallest tables."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL on the smallest tables and on the
+"""Each query against its SQL statement on the smallest tables and on the
 small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_sql(spark, data_root, folder, query, sql):
     base = f"{data_root}/{folder}"
     actual = query(spark, base).toPandas()
     assert_same_rows(actual, duck(base, sql))
