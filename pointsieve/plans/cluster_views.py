@@ -29,6 +29,7 @@ from pointsieve.operators.zscore import adaptive_threshold, score_zscores, shape
 from pointsieve.plans.common import SCALED_POINTS_CTE, complete_point_table, dataset_ranges, scale_points, with_cells
 from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.settings import settings_for
+from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 
 DS = "dataset_id"
@@ -207,19 +208,12 @@ def merged_cluster_centres(spark: SparkSession, base: str) -> DataFrame:
 
 def labelled_points_export(spark: SparkSession, base: str) -> DataFrame:
     """Every point with its final cluster and z-score outlier mark, written as
-    a table partitioned by dataset; a rerun replaces each dataset's partition."""
+    a table partitioned by dataset; each run commits a new version that
+    replaces every dataset's partition for readers."""
     scored = cell_merged_scores(spark, base).select(
         "point_id", DS, "x", "y", "x_scaled", "y_scaled", "cluster", "is_outlier"
     )
-    path = f"{output_root(spark)}/labelled_points"
-    (
-        scored.sortWithinPartitions(DS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DS)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select("point_id", DS, "x", "y", "x_scaled", "y_scaled", "cluster", "is_outlier")
+    return publish(spark, f"{output_root(spark)}/labelled_points", scored, partition_by=DS)
 
 
 # ---------------------------------------------------------------- k-means

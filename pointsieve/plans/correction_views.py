@@ -12,7 +12,7 @@ from pointsieve.plans.common import scale_points, with_quadrants
 from pointsieve.plans.point_views import QUADRANT, QUADRANT_SCORES_CTE
 from pointsieve.session import output_root, scratch_path
 from pointsieve.sources.points import distinct_points, read_points
-from pointsieve.sources.store import VersionedTable
+from pointsieve.sources.store import VersionedTable, publish
 from pointsieve.sources.tables import read_table
 
 
@@ -58,9 +58,7 @@ def rescore_after_corrections(spark: SparkSession, base: str) -> DataFrame:
     outliers = scored.where("is_outlier").select(
         "point_id", *QUADRANT, "x", "y", "abs_z_x", "abs_z_y", "threshold"
     )
-    path = f"{output_root(spark)}/rescored_zscore_outliers"
-    outliers.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, f"{output_root(spark)}/rescored_zscore_outliers", outliers)
 
 
 RESCORE_AFTER_CORRECTIONS_SQL = (

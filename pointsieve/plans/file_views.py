@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.lines import is_header, parsed_lines
+from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "file_id", "line_no", "x", "y"]
@@ -79,20 +80,20 @@ def point_file_ingest(spark: SparkSession, base: str) -> DataFrame:
     lines = classified_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     root = output_root(spark)
     body = lines.where(~F.col("header"))
-    body.where("valid").select("line_id", "file_id", "dataset_id", "line_no", "x", "y").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/file_points")
-    body.where(~F.col("valid")).select("line_id", "file_id", "dataset_id", "line_no", "line").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantined_lines")
-    lines.groupBy("file_id", "dataset_id").agg(
-        F.sum(F.col("valid").cast("long")).alias("valid"),
-        F.sum(F.col("header").cast("long")).alias("header"),
-        F.sum((~F.col("valid") & ~F.col("header")).cast("long")).alias("quarantined"),
-    ).write.mode("overwrite").parquet(f"{root}/file_line_counts")
+    good = publish(spark, f"{root}/file_points", body.where("valid").select("line_id", "file_id", "dataset_id", "line_no", "x", "y"))
+    bad = publish(spark, f"{root}/quarantined_lines", body.where(~F.col("valid")).select("line_id", "file_id", "dataset_id", "line_no", "line"))
+    publish(
+        spark,
+        f"{root}/file_line_counts",
+        lines.groupBy("file_id", "dataset_id").agg(
+            F.sum(F.col("valid").cast("long")).alias("valid"),
+            F.sum(F.col("header").cast("long")).alias("header"),
+            F.sum((~F.col("valid") & ~F.col("header")).cast("long")).alias("quarantined"),
+        ),
+    )
     lines.unpersist()
-    good = spark.read.parquet(f"{root}/file_points").withColumn("valid", F.lit(True))
-    bad = spark.read.parquet(f"{root}/quarantined_lines").select(
+    good = good.withColumn("valid", F.lit(True))
+    bad = bad.select(
         "line_id",
         "file_id",
         "dataset_id",

@@ -32,6 +32,7 @@ from pointsieve.plans.common import complete_point_table, dataset_ranges, scale_
 from pointsieve.plans.density_views import EPS, MIN_SAMPLES
 from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.lines import parsed_lines
+from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 
 DS = "dataset_id"
@@ -40,8 +41,7 @@ MICRO = ["micro_cluster", "micro_cx", "micro_cy"]
 
 
 def _write_partitioned(df: DataFrame, path: str, key: str) -> DataFrame:
-    df.sortWithinPartitions(key).write.mode("overwrite").partitionBy(key).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return publish(df.sparkSession, path, df, partition_by=key)
 
 
 def clustered_points(spark: SparkSession, base: str, k: int, seed: int = SEED):
@@ -60,15 +60,13 @@ def zscore_outlier_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean, scale, k-means (k = 150), merge to five, shape-aware z-scores."""
     root = f"{output_root(spark)}/zscore_job"
     ranges, mapping, clustered = clustered_points(spark, base, ZSCORE_K)
-    ranges.write.mode("overwrite").parquet(f"{root}/ranges")
-    mapping.write.mode("overwrite").parquet(f"{root}/cluster_mapping")
+    publish(spark, f"{root}/ranges", ranges)
+    publish(spark, f"{root}/cluster_mapping", mapping)
     scored = score_zscores(clustered, [DS, "cluster"]).select(
         "point_id", DS, "x", "y", "x_scaled", "y_scaled", *MICRO, "cluster", "abs_z_x", "abs_z_y", "threshold", "is_outlier"
     )
     written = _write_partitioned(scored, f"{root}/points", DS)
-    written.where("is_outlier").select("point_id", DS, "cluster", "x", "y").write.mode("overwrite").parquet(
-        f"{root}/outliers"
-    )
+    publish(spark, f"{root}/outliers", written.where("is_outlier").select("point_id", DS, "cluster", "x", "y"))
     return written
 
 
@@ -93,7 +91,7 @@ def dbscan_outlier_job(spark: SparkSession, base: str) -> DataFrame:
         .join(noise, [DS, "ordinal"], "left")
         .select(DS, "ordinal", "outliers", "point_id", "x", "y")
     )
-    report.write.mode("overwrite").parquet(f"{root}/outlier_report")
+    publish(spark, f"{root}/outlier_report", report)
     return written
 
 
@@ -104,10 +102,11 @@ def autoencoder_outlier_job(spark: SparkSession, base: str) -> DataFrame:
     keys = [DS, "cluster"]
     _, _, clustered = clustered_points(spark, base, DENSITY_K)
     models = line_models(clustered, keys)
-    models.select(*keys, "n", "mean_x", "mean_y", "theta", F.cos("theta").alias("dx"), F.sin("theta").alias("dy")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/models")
-    models = spark.read.parquet(f"{root}/models")
+    models = publish(
+        spark,
+        f"{root}/models",
+        models.select(*keys, "n", "mean_x", "mean_y", "theta", F.cos("theta").alias("dx"), F.sin("theta").alias("dy")),
+    )
     scored = flag_above_quantile(score_reconstruction(clustered, keys, models=models), keys)
     out = scored.select(
         "point_id", DS, "x_scaled", "y_scaled", *MICRO, "cluster", "error", "threshold", "is_outlier"

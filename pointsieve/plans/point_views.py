@@ -24,6 +24,7 @@ from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.points import distinct_points as unique_points
 from pointsieve.sources.points import quarantined_points, read_points
 from pointsieve.sources.settings import settings_for
+from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 
 QUADRANT = ["dataset_id", "quadrant"]
@@ -53,9 +54,7 @@ DROP_INCOMPLETE_POINTS_SQL = f"WITH {SCALED_POINTS_CTE} SELECT point_id, dataset
 def quarantine_bad_points(spark: SparkSession, base: str) -> DataFrame:
     """Points that cannot be scored, kept aside in their own table with the
     state of each coordinate."""
-    path = f"{output_root(spark)}/quarantined_points"
-    quarantined_points(read_points(spark, base)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, f"{output_root(spark)}/quarantined_points", quarantined_points(read_points(spark, base)))
 
 
 QUARANTINE_BAD_POINTS_SQL = """

@@ -25,6 +25,7 @@ from pointsieve.plans.density_views import EVENT_KEYS, _event_groups
 from pointsieve.plans.table_views import EVENT_POINTS_CTE, event_points
 from pointsieve.session import bounded_broadcast, output_root
 from pointsieve.sources.settings import settings_for
+from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 from pointsieve.sources.vectors import checked_vectors, scale_vectors
 
@@ -195,9 +196,7 @@ def vector_quarantine(spark: SparkSession, base: str) -> DataFrame:
         "vec_id", DS, F.size("features").alias("length"), "reason"
     )
     bad = bad.withColumn("length", F.when(F.col("length") >= 0, F.col("length")))
-    path = f"{output_root(spark)}/quarantined_vectors"
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, f"{output_root(spark)}/quarantined_vectors", bad)
 
 
 VECTOR_QUARANTINE_SQL = """

@@ -12,6 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def committed_folders(spark: SparkSession, path: str, prefix: str) -> dict[str, str]:
+    """Sub-folders of ``path`` named ``<prefix>...`` that hold a ``_SUCCESS``
+    marker, by name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[name] = status.getPath().toString()
+    return found
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,9 +65,25 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/version={v}")
 
-    def write(self, df: DataFrame) -> int:
-        """Writes ``df`` as the next version and returns its number."""
+    def write(self, df: DataFrame, partition_by: str | None = None) -> int:
+        """Writes ``df`` as the next version and returns its number.
+
+        A partitioned version sorts within the existing partitions rather than
+        shuffling by the partition key, so a hot key is written by many tasks.
+        """
         current = self.latest()
         nxt = 0 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={nxt}")
+        target = f"{self.path}/version={nxt}"
+        if partition_by is None:
+            df.write.mode("errorifexists").parquet(target)
+        else:
+            df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(target)
         return nxt
+
+
+def publish(spark: SparkSession, path: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Commits ``df`` as the newest version of the result table at ``path`` and
+    returns that version as written.  Earlier versions are left in place."""
+    table = VersionedTable(spark, path)
+    version = table.write(df, partition_by)
+    return table.read(version).select(*df.columns)

@@ -24,6 +24,7 @@ has arrived, however the input was split into batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from pointsieve.operators.zscore import score_zscores
 from pointsieve.plans.common import scale_points, with_quadrants
 from pointsieve.session import bounded_broadcast
 from pointsieve.sources.points import distinct_points
-from pointsieve.sources.store import VersionedTable
+from pointsieve.sources.store import VersionedTable, committed_folders
 from pointsieve.sources.tables import POINT_CORRECTIONS_SCHEMA, POINTS_SCHEMA
 
 DS = "dataset_id"
@@ -80,17 +81,54 @@ def ingest_points(
 
 
 class PointStore:
-    """Points that have arrived, partitioned by batch id and dataset."""
+    """Points that have arrived, one folder per micro-batch, partitioned by
+    dataset.
+
+    A batch is written to a fresh attempt folder and counts once committed; a
+    replayed batch that is already committed is skipped, so nothing is ever
+    overwritten and every batch is stored exactly once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(DS).parquet(f"{self.path}/batch_id={batch_id}")
+    def _committed(self) -> dict[int, str]:
+        batches = {}
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return batches
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("batch_id="):
+                continue
+            attempts = committed_folders(self.spark, status.getPath().toString(), "attempt=")
+            if attempts:
+                batches[int(name.split("=", 1)[1])] = attempts[min(attempts)]
+        return batches
+
+    def add(self, batch: DataFrame, batch_id: int) -> bool:
+        """Stores a batch; False when it holds no points."""
+        if batch_id in self._committed():
+            return True
+        if batch.isEmpty():
+            return False
+        target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").partitionBy(DS).parquet(target)
+        return True
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path).schema(POINTS_SCHEMA)
+        return reader.parquet(*paths).select(*POINTS_SCHEMA.fieldNames())
+
+    def batch(self, batch_id: int) -> DataFrame:
+        return self._load([self._committed()[batch_id]])
 
     def read(self, datasets: DataFrame | None = None) -> DataFrame:
-        stored = self.spark.read.schema(POINTS_SCHEMA).parquet(self.path).drop("batch_id")
+        stored = self._load(list(self._committed().values()))
         if datasets is None:
             return stored
         return stored.join(bounded_broadcast(datasets), DS, "left_semi")
@@ -109,8 +147,9 @@ def _maintain(
     result = VersionedTable(spark, f"{work}/result")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, batch_id)
-        hit = bounded_broadcast(touched(spark.read.parquet(f"{store.path}/batch_id={batch_id}")).distinct())
+        if not store.add(batch, batch_id):
+            return
+        hit = bounded_broadcast(touched(store.batch(batch_id)).distinct())
         if hit.isEmpty():
             return
         datasets = hit.select(DS).distinct()
