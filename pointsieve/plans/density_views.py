@@ -241,3 +241,14 @@ def k_distance_curve(spark: SparkSession, base: str) -> DataFrame:
     numbered = number_weighted(weighted, [DS], ["distance", "x", "y"], "w")
     rows = expand_weighted(numbered, "w", "start")
     return rows.select(DS, F.col("position").cast("long").alias("position"), "distance")
+
+
+def cluster_density_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Density role and component of every point within its final merged
+    cluster (eps 0.035, min_samples 57), with the cluster's ordinal."""
+    pts = _with_defaults(clustered_cells(spark, base))
+    ords = cluster_ordinals(pts, [DS], "cluster")
+    labelled = density_labels(pts, [DS, "cluster"], "x_scaled", "y_scaled", "point_id")
+    return labelled.join(bounded_broadcast(ords), [DS, "cluster"]).select(
+        "point_id", DS, "cluster", "ordinal", "role", "component"
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.functions.quantiles import group_quantile
+from pointsieve.operators.clustering import cluster_ordinals
 from pointsieve.operators.kmeans import lloyd
 from pointsieve.operators.reconstruction import (
     QUANTILE,
@@ -253,3 +254,17 @@ def vector_reconstruction_outliers(spark: SparkSession, base: str) -> DataFrame:
     scored = score_vectors(pts, [DS], "features", axes)
     flagged = flag_above_quantile(scored, [DS])
     return flagged.where("is_outlier").select("vec_id", DS, "error")
+
+
+def reconstruction_outlier_report(spark: SparkSession, base: str) -> DataFrame:
+    """Reconstruction outliers per dataset and final cluster ordinal in
+    original units; a cluster without outliers still appears once with null
+    coordinates and a count of 0."""
+    keys = [DS, "cluster"]
+    clustered = clustered_cells(spark, base)
+    flagged = flag_above_quantile(score_reconstruction(clustered, keys), keys)
+    ords = cluster_ordinals(clustered, [DS], "cluster")
+    hits = flagged.where("is_outlier").select(*keys, "point_id", "x", "y", "error")
+    counts = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("outliers"))
+    per_cluster = ords.join(counts, keys, "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)).cast("long"))
+    return per_cluster.join(hits, keys, "left").select(DS, "ordinal", "outliers", "point_id", "x", "y", "error")

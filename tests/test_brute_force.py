@@ -172,3 +172,25 @@ def test_trained_loss_never_beats_the_optimum(spark, base):
     trained = reconstruction_views.autoencoder_fit_trained(spark, base).toPandas()
     assert (trained.loss >= trained.optimal_loss - 1e-12).all()
     assert isinstance(trained, pd.DataFrame) and len(trained) > 0
+
+
+def test_cluster_density_labels_match_per_cluster_roles(spark, base):
+    labels = density_views.cluster_density_labels(spark, base).toPandas()
+    clusters = cluster_views.relabel_points(spark, base).toPandas()[["point_id", "cluster"]]
+    pts = duck(base, SCALED_SQL).merge(clusters, on="point_id")
+    got = labels.set_index("point_id")
+    for _, g in pts.groupby(["dataset_id", "cluster"]):
+        nb = _distances(g[["x_scaled", "y_scaled"]].to_numpy()) <= 0.035
+        core = nb.sum(axis=1) >= 57
+        for k, pid in enumerate(g.point_id):
+            role = "core" if core[k] else ("border" if (nb[k] & core).any() else "noise")
+            assert got.loc[pid].role == role
+
+
+def test_reconstruction_report_counts_each_cluster(spark, base):
+    report = reconstruction_views.reconstruction_outlier_report(spark, base).toPandas()
+    flagged = reconstruction_views.merged_cluster_reconstruction_outliers(spark, base).toPandas()
+    centres = cluster_views.merged_cluster_centres(spark, base).toPandas()
+    assert set(zip(report.dataset_id, report.ordinal)) == set(zip(centres.dataset_id, centres.ordinal))
+    assert report.point_id.notna().sum() == len(flagged)
+    assert report[report.outliers == 0].point_id.isna().all()
