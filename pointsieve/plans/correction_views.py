@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pointsieve.functions.numeric import is_finite
 from pointsieve.operators.corrections import current_points, merge_corrections, stored_points

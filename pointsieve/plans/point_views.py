@@ -16,7 +16,6 @@ from pointsieve.plans.common import (
     SCALED_POINTS_CTE,
     complete_point_table,
     dataset_ranges,
-    scale_points,
     scaled_point_table,
     with_quadrants,
 )
@@ -281,5 +280,4 @@ __all__ = [
     "zscore_outliers",
     "max_zscore_outliers",
     "preview_outliers",
-    "scale_points",
 ]
