@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.text_blocks import binary_column, blocks, ragged_take
+from pointsieve.llm.text_blocks import binary_column, blocks, ragged_take, slice_prints
 
 # The pre-tokenisation rule of byte-level BPE vocabularies.
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
@@ -29,7 +29,6 @@ PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_PIECE = 256
 # Distinct pieces whose ids a worker remembers, some tens of bytes each.
 KNOWN_PIECES = 1_000_000
-BASE = 0x9E3779B97F4A7C15
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -39,14 +38,6 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(BASE, -1, 1 << 64)
-    up, down = np.full(n, BASE, np.uint64), np.full(n, inverse, np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
 class BytePairCodec:
     """Encodes and decodes with one vocabulary file (tokenizers JSON format)."""
 
@@ -121,10 +112,7 @@ class BytePairCodec:
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        size = 1 << max(22, int(len(data)).bit_length())
-        up, down = _powers(size)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
-        prints = (sums[ends] - sums[starts]) * down[starts]
+        prints = slice_prints(data, starts, ends)
         long = np.flatnonzero(ends - starts > LONG_PIECE)
         prints[long] = ~np.arange(len(long), dtype=np.uint64)
         distinct, first, which = np.unique(prints, return_index=True, return_inverse=True)

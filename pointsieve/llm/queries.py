@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.llm import byte_pairs, fingerprints, packing, private_data, token_files
+from pointsieve.llm import byte_pairs, exact_duplicates, fingerprints, packing, private_data, repeated_passages, token_files
 from pointsieve.sources.tables import table_path
 
 
@@ -75,3 +75,15 @@ def token_file_documents(spark: SparkSession, base: str) -> DataFrame:
     path = token_files.write_token_files(read(spark, base, "documents"), vocabulary_file())
     rows = token_files.read_token_files(spark.read.parquet(path))
     return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """For each document the one that stands for its group of equal texts."""
+    rows = exact_duplicates.find_exact_duplicates(read(spark, base, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document, and those left without repeated passages."""
+    rows = repeated_passages.remove_repeated_passages(read(spark, base, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+BASE = 0x9E3779B97F4A7C15
+SPACES = b" \t\n\r\x0b\x0c"
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,3 +49,53 @@ def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
         len(offsets) - 1,
         [None, pa.py_buffer((offsets * flat.itemsize).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(flat))],
     ).cast(pa.binary())
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def slice_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit fingerprints of the slices ``data[start:end]``."""
+    up, down = _powers(1 << max(22, len(data).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
+def mixed(prints: np.ndarray) -> np.ndarray:
+    """Spreads differences over all bits of 64-bit fingerprints."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+        prints = (prints ^ (prints >> np.uint64(shift))) * np.uint64(factor)
+    return prints ^ (prints >> np.uint64(33))
+
+
+def word_prints(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words (runs without white space) of the texts and the
+    offsets of each text's words.  ``lower`` maps A-Z to a-z first."""
+    if lower:
+        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    inside = np.ones(256, bool)
+    inside[[*SPACES]] = False
+    word = inside[data]
+    begins = word.copy()
+    begins[1:] &= ~word[:-1]
+    texts = offsets[:-1][np.diff(offsets) > 0]
+    begins[texts] = word[texts]
+    closes = word.copy()
+    closes[:-1] &= ~word[1:]
+    lasts = texts[1:] - 1
+    closes[lasts] = word[lasts]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    return mixed(slice_prints(data, starts, ends)), np.searchsorted(starts, offsets)
+
+
+def grams(prints: np.ndarray, size: int, step: int = 1) -> np.ndarray:
+    """Fingerprints of ``size`` values, ``step`` apart, from each position on."""
+    count = max(0, len(prints) - (size - 1) * step)
+    total = np.zeros(count, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(BASE) + prints[i * step : i * step + count]
+    return mixed(total)
