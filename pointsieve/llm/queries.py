@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.llm import byte_pairs, exact_duplicates, fingerprints, packing, private_data, repeated_passages, token_files
+from pointsieve.llm import byte_pairs, exact_duplicates, fingerprints, packing, private_data, repeated_passages, similar_documents, token_files
 from pointsieve.sources.tables import table_path
 
 
@@ -87,3 +87,9 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Words of each document, and those left without repeated passages."""
     rows = repeated_passages.remove_repeated_passages(read(spark, base, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Component of near-duplicates that each document belongs to."""
+    rows = similar_documents.group_similar_documents(read(spark, base, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_shingles", "component_id")
