@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.llm import byte_pairs, exact_duplicates, fingerprints, packing, private_data, repeated_passages, similar_documents, token_files
+from pointsieve.llm import (
+    byte_pairs,
+    chat,
+    exact_duplicates,
+    fingerprints,
+    packing,
+    private_data,
+    repeated_passages,
+    similar_documents,
+    token_files,
+    toxicity,
+)
 from pointsieve.sources.tables import table_path
 
 
@@ -93,3 +104,20 @@ def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Component of near-duplicates that each document belongs to."""
     rows = similar_documents.group_similar_documents(read(spark, base, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is toxic."""
+    documents = read(spark, base, "documents").select("doc_id", "text")
+    rows = toxicity.score_toxicity(documents, read(spark, base, "labels").select("doc_id", "toxic"))
+    return rows.select(
+        "doc_id",
+        (~toxicity.may_learn(F.col("doc_id"))).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def conversation_perspectives(spark: SparkSession, base: str) -> DataFrame:
+    """Each conversation as a training text for each of its speakers."""
+    return chat.render_perspectives(read(spark, base, "conversations"))
