@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pointsieve.llm.byte_pairs import encode_texts
+from pointsieve.llm.byte_pairs import codec
 from pointsieve.llm.storage import written
-from pointsieve.llm.text_blocks import blocks
+from pointsieve.llm.text_blocks import binary_column, blocks
 
 BUCKETS = 256
 DIMENSIONS = 3
@@ -132,16 +132,17 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
     shorter than ``size``; their lengths are powers of two.  Rows with a null
     or repeated ``doc_id`` are packed like any others; other columns are left out.
     """
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in blocks(batch.column(1)):
-                keys = curve_positions(np.frombuffer(data.tobytes(), "<u4"), offsets // 4)
-                columns = [pa.array(keys), *(c.slice(first, end - first) for c in batch.columns)]
+                ids, bounds = codec(vocabulary).encode(data, offsets)
+                keys = curve_positions(ids, bounds)
+                columns = [pa.array(keys), batch.column(0).slice(first, end - first), binary_column(ids, bounds)]
                 yield pa.RecordBatch.from_arrays(columns, ["position", "doc_id", "ids"])
 
-    placed = written(encoded.mapInArrow(place, "position long, doc_id long, ids binary"), "placed")
+    placed = written(texts.mapInArrow(place, "position long, doc_id long, ids binary"), "placed")
     along = placed.repartitionByRange("position", "doc_id", F.crc32("ids")).sortWithinPartitions("position", "doc_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -51,7 +51,7 @@ def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -60,7 +60,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slice_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit fingerprints of the slices ``data[start:end]``."""
-    up, down = _powers(1 << max(22, len(data).bit_length()))
+    up, down = _powers(1 << max(21, (len(data) - 1).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
     return (sums[ends] - sums[starts]) * down[starts]
 

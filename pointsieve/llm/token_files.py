@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.llm.byte_pairs import encode_texts
+from pointsieve.llm.byte_pairs import codec
 from pointsieve.llm.text_blocks import binary_column, blocks
 from pointsieve.session import bounded_broadcast, scratch_path
 
@@ -125,7 +125,6 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 2, path: s
     path = path or scratch_path(docs.sparkSession, "token-files")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    encoded = encode_texts(ordered, vocabulary)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0  # number: ids of this task so far
@@ -148,10 +147,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 2, path: s
             return pa.RecordBatch.from_arrays(columns, ["part", "part_start", "n_ids", "digits", "documents", "lengths", "planes"])
 
         for batch in batches:
-            for first, end, data, offsets in blocks(batch.column(1), 4 * SHARD_IDS):
-                # The end id follows the ids of each document.
-                ids.append(np.insert(np.frombuffer(data.tobytes(), "<u4"), offsets[1:] // 4, np.uint32(end_id)))
-                lengths.append(np.diff(offsets) // 4 + 1)
+            for first, end, data, offsets in blocks(batch.column(1)):
+                found, bounds = codec(vocabulary).encode(data, offsets)
+                ids.append(np.insert(found, bounds[1:], np.uint32(end_id)))
+                lengths.append(np.diff(bounds) + 1)
                 names.append(batch.column(0).slice(first, end - first))
                 if sum(map(len, ids)) >= SHARD_IDS // 2:
                     done = sum(map(len, ids))
@@ -160,7 +159,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 2, path: s
         if ids:
             yield shard()
 
-    encoded.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
     return path
 
 
