@@ -55,6 +55,7 @@ class BytePairCodec:
         self.token_bytes = np.frombuffer(b"".join(table), np.uint8)
         self.token_lengths = np.array([len(t) for t in table], np.int64)
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
+        self.narrow = "<u2" if len(table) <= 1 << 16 else "<u4"  # the smallest type that holds all ids
         self._forget()
         self.forced = self._forced_boundaries([*ranks, *self.special, *(c.encode() for c in CONTRACTIONS)])
 

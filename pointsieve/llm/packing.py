@@ -132,6 +132,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
     shorter than ``size``; their lengths are powers of two.  Rows with a null
     or repeated ``doc_id`` are packed like any others; other columns are left out.
     """
+    narrow = codec(vocabulary).narrow
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
             for first, end, data, offsets in blocks(batch.column(1)):
                 ids, bounds = codec(vocabulary).encode(data, offsets)
                 keys = curve_positions(ids, bounds)
-                columns = [pa.array(keys), batch.column(0).slice(first, end - first), binary_column(ids, bounds)]
+                columns = [pa.array(keys), batch.column(0).slice(first, end - first), binary_column(ids.astype(narrow), bounds)]
                 yield pa.RecordBatch.from_arrays(columns, ["position", "doc_id", "ids"])
 
     placed = written(texts.mapInArrow(place, "position long, doc_id long, ids binary"), "placed")
@@ -157,10 +158,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
         for batch in batches:
             documents = batch.column(0).to_pylist()
             for first, _, data, offsets in blocks(batch.column(1)):
-                ids = np.frombuffer(data.tobytes(), "<u4")
+                ids = np.frombuffer(data.tobytes(), narrow)
+                bounds = (offsets // ids.itemsize).tolist()
                 pieces = []
-                for i, (a, b) in enumerate(zip((offsets // 4).tolist(), (offsets[1:] // 4).tolist())):
-                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+                for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                    own = np.append(ids[a:b].astype("<u4"), np.uint32(end_id))
                     pieces.extend(filler.add(documents[first + i], own))
                 yield table(pieces)
         yield table(list(filler.finish()))
