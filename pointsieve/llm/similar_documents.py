@@ -9,12 +9,15 @@ one shingle for each class.
 Whoever shares a signature is compared with one representative, so a group of
 any size costs one comparison a member.  Jaccard distance obeys the triangle
 inequality: distances to the representative rule out most pairs that are left,
-and what they don't rule out is compared too, unless already linked.
+and what they don't rule out is compared too, unless already linked.  Small
+bitmaps bound the distance of a pair from below, so whole sets are fetched only
+for pairs that may be alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pointsieve.llm.storage import written
 from pointsieve.llm.text_blocks import blocks, grams, mixed, word_prints
 from pointsieve.operators.components import cell_components
+from pointsieve.session import bounded_broadcast
 
 WORDS = 5
 ALIKE = 75  # percent
@@ -34,6 +38,8 @@ CLASSES = 16
 SMALL = -(-((CLASSES + 1) * 100 // ALIKE + 1) * 100 // ALIKE) + 1
 # A shingle is frequent when it occurs about once in so many documents.
 FREQUENT_PER = 1000
+BITMAP_BITS = 1024
+LIMIT = 1 - ALIKE / 100 + 1e-9
 GROUP_BYTES = 64 << 20
 
 
@@ -72,6 +78,13 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the counts of shingles that fall on each bit.  Two bitmaps
+    differ in no more bits than their sets do in shingles."""
+    odd = np.bincount((shingles >> np.uint64(20)) % np.uint64(BITMAP_BITS), minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
     """Shingles of about one in FREQUENT_PER documents or more.
 
@@ -97,8 +110,8 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
     """One table of three kinds of rows: documents (with ``set``), signatures for
     the owner ``group`` and members that share a signature within a block."""
     kinds = {
-        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "set": pa.int64(), "group": pa.int32(),
-        "prints": pa.binary(), "sets": pa.binary(), "signature": pa.int64(), "member": pa.int64(), "hub": pa.int64(),
+        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "set": pa.int64(), "bits": pa.list_(pa.int64()), "group": pa.int32(),
+        "prints": pa.binary(), "sets": pa.binary(), "signature": pa.int64(), "member": pa.int64(),
     }
     shared = rows.sparkSession.sparkContext.broadcast(frequent)
 
@@ -113,7 +126,7 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                 sizes = np.array([len(s) for s in found])
                 names = np.array([int(mixed(mixed(s).sum(keepdims=True))[0]) if len(s) else 0 for s in found], np.uint64)
                 keys, ties = (batch.column(c).slice(first, end - first) for c in (0, 1))
-                yield batch_of(len(found), key=keys, tie=ties, size=sizes, set=names.view(np.int64))
+                yield batch_of(len(found), key=keys, tie=ties, size=sizes, set=names.view(np.int64), bits=[parity_bitmap(s) for s in found])
                 _, distinct = np.unique(names, return_index=True)
                 distinct = distinct[sizes[distinct] > 0]
                 offered = [signatures(found[i], shared.value) for i in distinct]
@@ -126,11 +139,10 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                 leads = np.ones(len(prints), bool)
                 leads[1:] = prints[1:] != prints[:-1]
                 heads = np.flatnonzero(leads)
-                hubs = np.repeat(sets[heads], np.diff(np.append(heads, len(prints))))
                 several = np.repeat(np.diff(np.append(heads, len(prints))) > 1, np.diff(np.append(heads, len(prints))))
                 if several.any():
                     kept = np.flatnonzero(several)
-                    yield batch_of(len(kept), signature=prints[kept].view(np.int64), member=sets[kept], hub=hubs[kept])
+                    yield batch_of(len(kept), signature=prints[kept].view(np.int64), member=sets[kept])
                 prints, sets = prints[heads], sets[heads]
                 group = (prints % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(group, kind="stable")
@@ -141,12 +153,12 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                     len(cuts), group=group[borders], prints=[prints[c].tobytes() for c in cuts], sets=[sets[c].tobytes() for c in cuts]
                 )
 
-    schema = "key long, tie long, size long, set long, group int, prints binary, sets binary, signature long, member long, hub long"
+    schema = "key long, tie long, size long, set long, bits array<bigint>, group int, prints binary, sets binary, signature long, member long"
     return rows.select("__key", "__tie", "__text").mapInArrow(index, schema)
 
 
 def _meetings(messages: DataFrame) -> DataFrame:
-    """Sets of different blocks that share a signature, with the least of them."""
+    """Sets of different blocks that share a signature."""
 
     def meet(group: pa.Table) -> pa.Table:
         prints = np.concatenate([np.frombuffer(v, np.uint64) for v in group.column("prints").to_pylist()])
@@ -159,20 +171,62 @@ def _meetings(messages: DataFrame) -> DataFrame:
         heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
         sizes = np.diff(np.append(heads, len(prints)))
         kept = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        columns = [prints.view(np.int64)[kept], sets[kept], np.repeat(sets[heads], sizes)[kept]]
-        return pa.table([pa.array(c) for c in columns], ["signature", "member", "hub"])
+        columns = [prints.view(np.int64)[kept], sets[kept]]
+        return pa.table([pa.array(c) for c in columns], ["signature", "member"])
+
+    return messages.groupBy("group").applyInArrow(meet, "signature long, member long")
+
+
+def _represented(members: DataFrame) -> DataFrame:
+    """Chooses as ``hub`` of each signature the set that shares most signatures
+    with others: of edited copies, mostly the text they come from."""
+    shared = members.groupBy("member").agg(F.count("*").alias("shared"))
+    rows = members.select("signature", "member").join(shared, "member")
+    hubs = rows.groupBy("signature").agg(F.max(F.struct("shared", "member")).alias("best"))
+    return rows.join(hubs, "signature").select("signature", "member", F.col("best.member").alias("hub"))
+
 
-    return messages.groupBy("group").applyInArrow(meet, "signature long, member long, hub long")
+def _whole_sets(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Shingles of the named sets, from the text of one document each."""
+    places = wanted.select("set", F.col("key").alias("__key"), F.col("tie").alias("__tie"))
+    texts = rows.select("__key", "__tie", "__text").join(bounded_broadcast(places), ["__key", "__tie"])
 
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, offsets in blocks(batch.column(1)):
+                found = [s.view(np.int64) for s in shingle_sets(data, offsets)]
+                columns = [batch.column(0).slice(begin, end - begin), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds ``distance`` and ``linked`` to pairs (member, hub) of set names."""
-    a = sets.select(F.col("set").alias("member"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("set").alias("hub"), F.col("shingles").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    rows = pairs.join(a, "member").join(b, "hub")
-    rows = rows.select("member", "hub", both.alias("both"), (F.size("a") + F.size("b") - both).alias("either"))
-    return rows.select("member", "hub", (1 - F.col("both") / F.col("either")).alias("distance"), (100 * F.col("both") >= ALIKE * F.col("either")).alias("linked"))
+    sets = texts.select("set", "__text").mapInArrow(sets_of, "set long, shingles array<bigint>")
+    return written(sets.dropDuplicates(["set"]), "sets")
+
+
+def _least_distance(a_size: Column, a_bits: Column, b_size: Column, b_bits: Column) -> Column:
+    """A lower bound of the Jaccard distance of two sets."""
+    differ = reduce(lambda x, y: x + y, [F.bit_count(a_bits[i].bitwiseXOR(b_bits[i])) for i in range(BITMAP_BITS // 64)])
+    apart = F.greatest(differ, F.abs(a_size - b_size))
+    return 2 * apart / (a_size + b_size + apart)
+
+
+def _compared(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Adds to pairs (member, hub) of set names whether they are ``linked`` and
+    bounds of their distance, ``least`` and ``most``."""
+    a, b = (nodes.select(F.col("set").alias(n), F.col("size").alias(f"{n}_size"), F.col("bits").alias(f"{n}_bits")) for n in ("member", "hub"))
+    bounded = pairs.join(a, "member").join(b, "hub")
+    least = _least_distance(*[F.col(c) for c in ("member_size", "member_bits", "hub_size", "hub_bits")])
+    bounded = written(bounded.select("member", "hub", least.alias("least")), "bounded")
+    maybe = bounded.where(F.col("least") <= LIMIT)
+    wanted = maybe.select(F.explode(F.array("member", "hub")).alias("set")).distinct()
+    sets = _whole_sets(nodes.join(wanted, "set", "left_semi"), rows)
+    a, b = (sets.select(F.col("set").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("member", "hub"))
+    both = F.size(F.array_intersect("member_set", "hub_set"))
+    exact = maybe.join(a, "member").join(b, "hub")
+    exact = exact.select("member", "hub", both.alias("both"), (F.size("member_set") + F.size("hub_set") - both).alias("either"))
+    distance = 1 - F.col("both") / F.col("either")
+    exact = exact.select("member", "hub", distance.alias("least"), distance.alias("most"), (100 * F.col("both") >= ALIKE * F.col("either")).alias("linked"))
+    far = bounded.where(F.col("least") > LIMIT).select("member", "hub", "least", F.lit(1.0).alias("most"), F.lit(False).alias("linked"))
+    return written(exact.unionByName(far), name)
 
 
 def _components(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -180,22 +234,21 @@ def _components(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return cell_components(edges, nodes.select(F.col("set").alias("cell")), []).select(F.col("cell").alias("set"), "comp")
 
 
-def _open_pairs(members: DataFrame, compared: DataFrame, components: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs with a common signature that neither links nor distances settle."""
-    near = compared.select("member", "hub", "distance")
-    rows = members.join(components.withColumnRenamed("set", "member"), "member")
+def _open_pairs(members: DataFrame, compared: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs with a common signature that neither links nor distances to
+    their representative settle.  The representative itself has been
+    compared with all."""
+    rows = members.where("member <> hub").join(components.withColumnRenamed("set", "member"), "member")
     torn = rows.groupBy("signature").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
-    rows = rows.join(torn.select("signature"), "signature", "left_semi").join(near, ["member", "hub"], "left")
-    rows = rows.join(sizes.withColumnRenamed("set", "member"), "member")
-    rows = rows.withColumn("distance", F.when(F.col("member") == F.col("hub"), 0.0).otherwise(F.col("distance")))
+    rows = rows.join(torn.select("signature"), "signature", "left_semi")
+    rows = rows.join(compared.select("member", "hub", "least", "most"), ["member", "hub"])
+    rows = rows.join(nodes.select(F.col("set").alias("member"), "size"), "member")
     a, b = rows.alias("a"), rows.alias("b")
-    limit = 1 - ALIKE / 100 + 1e-9
-    apart: Column = (F.col("a.hub") == F.col("b.hub")) & (F.abs(F.col("a.distance") - F.col("b.distance")) > limit)
+    beyond = F.greatest(F.col("a.least") - F.col("b.most"), F.col("b.least") - F.col("a.most")) > LIMIT
     fits = (100 * F.col("a.size") >= ALIKE * F.col("b.size")) & (100 * F.col("b.size") >= ALIKE * F.col("a.size"))
     other = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.comp") != F.col("b.comp"))
-    pairs = a.join(b, other & (F.col("a.member") > F.col("b.member")) & fits & ~F.coalesce(apart, F.lit(False)))
-    pairs = pairs.select(F.col("a.member").alias("member"), F.col("b.member").alias("hub")).distinct()
-    return pairs.join(compared, ["member", "hub"], "left_anti")
+    pairs = a.join(b, other & (F.col("a.member") > F.col("b.member")) & ~beyond & fits)
+    return pairs.select(F.col("a.member").alias("member"), F.col("b.member").alias("hub")).distinct()
 
 
 def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -213,28 +266,19 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     total = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("__text")).alias("size")).first()
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total["size"] or 0) // GROUP_BYTES)
     index = written(_indexed(rows, frequent_shingles(rows, total["n"]), groups), "index")
-    documents = index.where("size is not null").select("key", "tie", "size", "set")
-    local = index.where("signature is not null").select("signature", "member", "hub")
-    members = written(_meetings(index.where("group is not null").select("group", "prints", "sets")).unionByName(local), "members")
+    documents = index.where("size is not null").select("key", "tie", "size", "set", "bits")
+    local = index.where("signature is not null").select("signature", "member")
+    meetings = _meetings(index.where("group is not null").select("group", "prints", "sets"))
+    members = written(meetings.unionByName(local).distinct(), "members")
 
-    first = F.min(F.struct("key", "tie", "size"))
+    first = F.min(F.struct("key", "tie", "size", "bits"))
     involved = members.select(F.col("member").alias("set")).distinct()
     nodes = documents.groupBy("set").agg(first.alias("first")).join(involved, "set", "left_semi").select("set", "first.*")
     nodes = written(nodes, "nodes")
-    texts = rows.select("__key", "__tie", "__text").join(nodes.select("set", F.col("key").alias("__key"), F.col("tie").alias("__tie")), ["__key", "__tie"])
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end, data, offsets in blocks(batch.column(1)):
-                found = [s.view(np.int64) for s in shingle_sets(data, offsets)]
-                columns = [batch.column(0).slice(begin, end - begin), pa.array(found, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
-
-    sets = texts.select("set", "__text").mapInArrow(sets_of, "set long, shingles array<bigint>")
-    sets = written(sets.dropDuplicates(["set"]), "sets")
-    compared = written(_compared(members.where("member <> hub").select("member", "hub").distinct(), sets), "compared")
+    members = written(_represented(members), "represented")
+    compared = _compared(members.where("member <> hub").select("member", "hub").distinct(), nodes, rows, "compared")
     components = _components(compared, nodes)
-    rest = written(_compared(_open_pairs(members, compared, components, nodes.select("set", "size")), sets), "rest")
+    rest = _compared(_open_pairs(members, compared, components, nodes), nodes, rows, "rest")
     if not rest.where("linked").isEmpty():
         components = _components(compared.unionByName(rest), nodes)
 
