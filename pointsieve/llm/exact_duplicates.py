@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.storage import written
+from pointsieve.llm.storage import numbered, written
 from pointsieve.llm.text_blocks import SPACES
 
 PRINT_BITS = 48
@@ -121,6 +121,8 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     (null last), then the first row read, so of repeated rows one stays.
     ``keep_id`` is the ``doc_id`` of the row that stays.  All columns are kept.
     """
+    docs, names = numbered(docs.drop("keep_id", "group_size", "kept", "text_sha256"))
+    text, doc_id = names[text], names["doc_id"]
     owners = 1 << max(6, (docs.count() // OWNER_PRINTS).bit_length())
     marked = written(_marked(docs, text, owners), "marked")
     answers = written(_answers(marked, owners), "repeated")
@@ -128,7 +130,7 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         F.expr("getbit(__bits[cast(__slot div 64 as int)], cast(__slot % 64 as int)) = 1")
     )
     plain = F.translate(F.coalesce(F.col(text), F.lit("")), SPACES.decode(), "")
-    best = F.min(F.struct((-F.col("__length")).alias("length"), F.col("doc_id").isNull().alias("none"), "doc_id", "__row"))
+    best = F.min(F.struct((-F.col("__length")).alias("length"), F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("doc_id"), "__row"))
     groups = suspects.groupBy("__sha256").agg(
         best.alias("best"), F.count("*").alias("size"), F.min(plain).alias("least"), F.max(plain).alias("greatest")
     )
@@ -139,8 +141,8 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = marked.join(groups, "__sha256", "left")
     single = F.col("size").isNull()
     return rows.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
-        F.when(single, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        *[F.col(c).alias(name) for name, c in names.items()],
+        F.when(single, F.col(doc_id)).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
         (single | (F.col("best.__row") == F.col("__row"))).alias("kept"),
         F.col("__sha256").alias("text_sha256"),

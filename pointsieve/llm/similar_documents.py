@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.storage import written
+from pointsieve.llm.storage import numbered, written
 from pointsieve.llm.text_blocks import blocks, grams, mixed, word_prints
 from pointsieve.operators.components import cell_components
 from pointsieve.session import bounded_broadcast
@@ -261,7 +261,9 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     Documents without words are linked with nothing.  A null ``doc_id`` sorts
     first; rows that agree in ``doc_id`` and text share one result.
     """
-    rows = docs.withColumns({"__text": F.coalesce(F.col(text), F.lit("")), "__key": F.coalesce("doc_id", F.lit(-(2**63)))})
+    docs, original = numbered(docs.drop("n_shingles", "component_id", "kept"))
+    texts, keys = F.col(original[text]), F.col(original["doc_id"])
+    rows = docs.withColumns({"__text": F.coalesce(texts, F.lit("")), "__key": F.coalesce(keys, F.lit(-(2**63)))})
     rows = rows.withColumn("__tie", F.xxhash64("__text"))
     total = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("__text")).alias("size")).first()
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total["size"] or 0) // GROUP_BYTES)
@@ -293,7 +295,7 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     found = rows.join(labels, (F.col("__key") == F.col("key")) & (F.col("__tie") == F.col("tie")))
     lead = F.col("lead.key")
     return found.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(c).alias(name) for name, c in original.items()],
         F.col("size").alias("n_shingles"),
         F.when(lead != -(2**63), lead).alias("component_id"),
         ((lead == F.col("__key")) & (F.col("lead.tie") == F.col("__tie"))).alias("kept"),

@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame
 from pointsieve.session import scratch_path
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named c0, c1, ..., which clash with no helper column,
+    and the new name of each old one."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in a fresh folder of the shared scratch space."""
     path = scratch_path(df.sparkSession, name)
