@@ -36,7 +36,7 @@ def stored_points(points: DataFrame) -> DataFrame:
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """One row per point_id: its latest correction, op normalised."""
-    c = corrections.withColumn("op", F.lower(F.trim(F.col("op"))))
+    c = corrections.withColumn("op", F.lower(F.regexp_replace("op", r"^\s+|\s+$", "")))
     best = c.groupBy("point_id").agg(
         F.max(F.struct("corrected_at", "correction_id", "op", "dataset_id", "x", "y")).alias("c")
     )

@@ -82,7 +82,7 @@ def initial_centers(
 
 def _packed(centers: DataFrame, group: str) -> DataFrame:
     return centers.groupBy(group).agg(
-        F.collect_list(F.struct("center_index", "center")).alias("centers")
+        F.array_sort(F.collect_list(F.struct("center_index", "center"))).alias("centers")
     )
 
 
@@ -201,7 +201,8 @@ def lloyd(
     A centre without members stays where it is.
     """
     spark = points.sparkSession
-    feats = points.select(group, id_col, "features")
+    per_group = [k] if isinstance(k, str) else []
+    feats = points.select(group, id_col, "features", *per_group)
     # Rounds are CPU-bound: spread the points over at least every core.
     cores = spark.sparkContext.defaultParallelism
     if feats.rdd.getNumPartitions() < cores:

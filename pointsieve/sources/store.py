@@ -40,8 +40,8 @@ class VersionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root, root.getFileSystem(conf)
 
-    def versions(self) -> list[int]:
-        """Committed versions, ascending."""
+    def versions(self, committed: bool = True) -> list[int]:
+        """Committed versions, ascending; all that were begun on request."""
         jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
@@ -51,7 +51,7 @@ class VersionedTable:
             if not name.startswith("version="):
                 continue
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
@@ -71,8 +71,8 @@ class VersionedTable:
         A partitioned version sorts within the existing partitions rather than
         shuffling by the partition key, so a hot key is written by many tasks.
         """
-        current = self.latest()
-        nxt = 0 if current is None else current + 1
+        # A write that died leaves its folder, whose number stays unused.
+        nxt = max(self.versions(committed=False), default=-1) + 1
         target = f"{self.path}/version={nxt}"
         if partition_by is None:
             df.write.mode("errorifexists").parquet(target)
@@ -86,4 +86,6 @@ def publish(spark: SparkSession, path: str, df: DataFrame, partition_by: str | N
     returns that version as written.  Earlier versions are left in place."""
     table = VersionedTable(spark, path)
     version = table.write(df, partition_by)
-    return table.read(version).select(*df.columns)
+    # The declared schema keeps the type of the partition key and holds for no rows too.
+    written = spark.read.schema(df.schema).parquet(f"{table.path}/version={version}")
+    return written.select(*df.columns)

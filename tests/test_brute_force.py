@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from pointsieve.plans import cluster_views, density_views, point_views, reconstruction_views
 from pointsieve.plans.common import SCALED_POINTS_CTE
 

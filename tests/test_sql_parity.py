@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from pointsieve.plans import (
     cluster_views,
     correction_views,
