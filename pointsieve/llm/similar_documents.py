@@ -10,8 +10,8 @@ Whoever shares a signature is compared with one representative, so a group of
 any size costs one comparison a member.  Jaccard distance obeys the triangle
 inequality: distances to the representative rule out most pairs that are left,
 and what they don't rule out is compared too, unless already linked.  Small
-bitmaps bound the distance of a pair from below, so whole sets are fetched only
-for pairs that may be alike.
+bitmaps, then ones that grow with the set, bound the distance of a pair from
+below, so whole sets are fetched only for pairs that may be alike.
 """
 
 from __future__ import annotations
@@ -78,27 +78,36 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+def parity_bitmap(shingles: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
     """Parities of the counts of shingles that fall on each bit.  Two bitmaps
     differ in no more bits than their sets do in shingles."""
-    odd = np.bincount((shingles >> np.uint64(20)) % np.uint64(BITMAP_BITS), minlength=BITMAP_BITS) & 1
+    odd = np.bincount((shingles >> np.uint64(20)) % np.uint64(bits), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_bitmap(shingles: np.ndarray) -> np.ndarray | None:
+    """A bitmap of a power of two of bits, at least two a shingle; none for sets
+    that a small bitmap serves as well."""
+    bits = 1 << (2 * len(shingles) - 1).bit_length() if len(shingles) else 0
+    return parity_bitmap(shingles, bits) if bits > BITMAP_BITS else None
+
+
 def frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
     """Shingles of about one in FREQUENT_PER documents or more.
 
-    At most FREQUENT_PER times the mean set size, whatever the corpus.  Blocks
-    report only what they see twice: the choice sets the speed of the join and
-    never its result.
+    At most FREQUENT_PER times the mean number of words, whatever the corpus.
+    Blocks report only what they see twice, repeats within a text and runs across
+    two texts included: the choice sets the speed of the join and never its result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
-                found, counts = np.unique(np.concatenate([*shingle_sets(data, offsets)]), return_counts=True)
+                found = np.sort(grams(word_prints(data, offsets, lower=True)[0], WORDS))
+                heads = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+                counts = np.diff(np.append(heads, len(found)))
                 often = counts > 1
-                columns = [pa.array(found[often].view(np.int64)), pa.array(counts[often])]
+                columns = [pa.array(found[heads[often]].view(np.int64)), pa.array(counts[often])]
                 yield pa.RecordBatch.from_arrays(columns, ["shingle", "n"])
 
     seen = texts.select("__text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -110,7 +119,8 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
     """One table of three kinds of rows: documents (with ``set``), signatures for
     the owner ``group`` and members that share a signature within a block."""
     kinds = {
-        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "set": pa.int64(), "bits": pa.list_(pa.int64()), "group": pa.int32(),
+        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "set": pa.int64(), "bits": pa.list_(pa.int64()),
+        "wide": pa.list_(pa.int64()), "group": pa.int32(),
         "prints": pa.binary(), "sets": pa.binary(), "signature": pa.int64(), "member": pa.int64(),
     }
     shared = rows.sparkSession.sparkContext.broadcast(frequent)
@@ -126,7 +136,8 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                 sizes = np.array([len(s) for s in found])
                 names = np.array([int(mixed(mixed(s).sum(keepdims=True))[0]) if len(s) else 0 for s in found], np.uint64)
                 keys, ties = (batch.column(c).slice(first, end - first) for c in (0, 1))
-                yield batch_of(len(found), key=keys, tie=ties, size=sizes, set=names.view(np.int64), bits=[parity_bitmap(s) for s in found])
+                bitmaps = {"bits": [parity_bitmap(s) for s in found], "wide": [wide_bitmap(s) for s in found]}
+                yield batch_of(len(found), key=keys, tie=ties, size=sizes, set=names.view(np.int64), **bitmaps)
                 _, distinct = np.unique(names, return_index=True)
                 distinct = distinct[sizes[distinct] > 0]
                 offered = [signatures(found[i], shared.value) for i in distinct]
@@ -153,7 +164,10 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                     len(cuts), group=group[borders], prints=[prints[c].tobytes() for c in cuts], sets=[sets[c].tobytes() for c in cuts]
                 )
 
-    schema = "key long, tie long, size long, set long, bits array<bigint>, group int, prints binary, sets binary, signature long, member long"
+    schema = (
+        "key long, tie long, size long, set long, bits array<bigint>, wide array<bigint>, group int, prints binary, sets binary, "
+        "signature long, member long"
+    )
     return rows.select("__key", "__tie", "__text").mapInArrow(index, schema)
 
 
@@ -202,20 +216,45 @@ def _whole_sets(wanted: DataFrame, rows: DataFrame) -> DataFrame:
     return written(sets.dropDuplicates(["set"]), "sets")
 
 
-def _least_distance(a_size: Column, a_bits: Column, b_size: Column, b_bits: Column) -> Column:
-    """A lower bound of the Jaccard distance of two sets."""
-    differ = reduce(lambda x, y: x + y, [F.bit_count(a_bits[i].bitwiseXOR(b_bits[i])) for i in range(BITMAP_BITS // 64)])
+def _least_distance(a_size: Column, b_size: Column, differ: Column) -> Column:
+    """A lower bound of the Jaccard distance of two sets whose bitmaps differ in
+    ``differ`` bits."""
     apart = F.greatest(differ, F.abs(a_size - b_size))
     return 2 * apart / (a_size + b_size + apart)
 
 
+def _folded(bitmap: Column, other: Column) -> Column:
+    """A wide bitmap at half its length if ``other`` is shorter.  Sets that may be
+    alike have bitmaps of one length or of neighbouring ones."""
+    half = F.size(other)
+    halves = F.zip_with(F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bitmap) > half, halves).otherwise(bitmap)
+
+
+def _bounded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Adds to pairs (member, hub) a lower bound ``least`` of their distance."""
+
+    def with_bitmaps(pairs: DataFrame, bitmap: str) -> DataFrame:
+        for n in ("member", "hub"):
+            own = nodes.select(F.col("set").alias(n), F.col("size").alias(f"{n}_size"), F.col(bitmap).alias(f"{n}_bits"))
+            pairs = pairs.join(own, n)
+        return pairs
+
+    a, b = F.col("member_bits"), F.col("hub_bits")
+    sizes = F.col("member_size"), F.col("hub_size")
+    differ = reduce(lambda x, y: x + y, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITMAP_BITS // 64)])
+    first = written(with_bitmaps(pairs, "bits").select("member", "hub", _least_distance(*sizes, differ).alias("least")), "bounded")
+    bits = F.zip_with(_folded(a, b), _folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+    close = with_bitmaps(first.where(F.col("least") <= LIMIT), "wide")
+    close = close.select("member", "hub", F.greatest("least", _least_distance(*sizes, differ)).alias("least"))
+    return written(close.unionByName(first.where(F.col("least") > LIMIT)), "bounded-closer")
+
+
 def _compared(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Adds to pairs (member, hub) of set names whether they are ``linked`` and
     bounds of their distance, ``least`` and ``most``."""
-    a, b = (nodes.select(F.col("set").alias(n), F.col("size").alias(f"{n}_size"), F.col("bits").alias(f"{n}_bits")) for n in ("member", "hub"))
-    bounded = pairs.join(a, "member").join(b, "hub")
-    least = _least_distance(*[F.col(c) for c in ("member_size", "member_bits", "hub_size", "hub_bits")])
-    bounded = written(bounded.select("member", "hub", least.alias("least")), "bounded")
+    bounded = _bounded(pairs, nodes)
     maybe = bounded.where(F.col("least") <= LIMIT)
     wanted = maybe.select(F.explode(F.array("member", "hub")).alias("set")).distinct()
     sets = _whole_sets(nodes.join(wanted, "set", "left_semi"), rows)
@@ -268,12 +307,12 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     total = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("__text")).alias("size")).first()
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total["size"] or 0) // GROUP_BYTES)
     index = written(_indexed(rows, frequent_shingles(rows, total["n"]), groups), "index")
-    documents = index.where("size is not null").select("key", "tie", "size", "set", "bits")
+    documents = index.where("size is not null").select("key", "tie", "size", "set", "bits", "wide")
     local = index.where("signature is not null").select("signature", "member")
     meetings = _meetings(index.where("group is not null").select("group", "prints", "sets"))
     members = written(meetings.unionByName(local).distinct(), "members")
 
-    first = F.min(F.struct("key", "tie", "size", "bits"))
+    first = F.min(F.struct("key", "tie", "size", "bits", "wide"))
     involved = members.select(F.col("member").alias("set")).distinct()
     nodes = documents.groupBy("set").agg(first.alias("first")).join(involved, "set", "left_semi").select("set", "first.*")
     nodes = written(nodes, "nodes")
