@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated group quantiles without holding a group in memory.
+"""Linearly interpolated group quantiles without holding a group in memory.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a third of the data would have to fit
@@ -11,12 +11,14 @@ by distributed selection:
    values, one pass buckets the values inside it into ``BUCKETS`` equal-width
    buckets, counts them (a partial aggregate), and narrows the interval to
    the buckets holding the two ranks;
-3. the few values left per group are ranked with a window and the two order
-   statistics interpolated.
+3. the distinct values left per group, with their counts, give the two order
+   statistics.
 
 Every pass is an aggregate over (group, bucket); each pass divides the
-candidate count by about ``BUCKETS``.  The per-group interval table is small
-and broadcast.
+candidate count by about ``BUCKETS``.  A group is also done once the buckets
+that hold its ranks have one value each, however often it occurs, or once the
+interval is as narrow as an allowed rank error.  The per-group interval table is
+small and broadcast.
 """
 
 from __future__ import annotations
@@ -38,9 +40,13 @@ def _small_or_checkpointed(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def group_quantile(df: DataFrame, keys: list[str], value: str, q: float | str) -> DataFrame:
-    """``(*keys, n, threshold)``: the exact interpolated q-quantile of ``value``
-    per group (numpy's 'linear' rule).  ``q`` is a number or a per-group column."""
+def group_quantile(df: DataFrame, keys: list[str], value: str, q: float | str, rank_error: float = 0.0) -> DataFrame:
+    """``(*keys, n, threshold)``: the interpolated q-quantile of ``value`` per
+    group (numpy's 'linear' rule).  ``q`` is a number or a per-group column.
+
+    With a ``rank_error`` the threshold may be a value whose rank is off by up to
+    that share of the group, which saves passes.
+    """
     qcol: Column = F.col(q) if isinstance(q, str) else F.lit(float(q))
     extra = [q] if isinstance(q, str) else []
     vals = df.select(*keys, F.col(value).cast("double").alias("v"), *extra)
@@ -52,12 +58,20 @@ def group_quantile(df: DataFrame, keys: list[str], value: str, q: float | str) -
     )
     h = (F.col("n") - 1).cast("double") * qcol
     state = state.withColumns(
-        {"h": h, "r1": F.floor(h).cast("long"), "r2": F.ceil(h).cast("long"), "below": F.lit(0).cast("long"), "inside": F.col("n")}
+        {
+            "h": h,
+            "r1": F.floor(h).cast("long"),
+            "r2": F.ceil(h).cast("long"),
+            "below": F.lit(0).cast("long"),
+            "inside": F.col("n"),
+            "single": F.lit(False),
+        }
     )
-    state = _small_or_checkpointed(state.select(*keys, "n", "h", "r1", "r2", "a", "b", "below", "inside"))
+    state = _small_or_checkpointed(state.select(*keys, "n", "h", "r1", "r2", "a", "b", "below", "inside", "single"))
+    near = (F.col("a") == F.col("b")) | (F.col("inside") <= F.col("n") * F.lit(rank_error))
     data = vals.select(*keys, "v")
     for _ in range(MAX_PASSES):
-        open_groups = state.where((F.col("inside") > FINAL_ROWS) & (F.col("b") > F.col("a")))
+        open_groups = state.where((F.col("inside") > FINAL_ROWS) & ~near & ~F.col("single"))
         if open_groups.isEmpty():
             break
         cand = data.join(open_groups.select(*keys, "a", "b"), keys).where(
@@ -81,6 +95,7 @@ def group_quantile(df: DataFrame, keys: list[str], value: str, q: float | str) -
             F.max("hi").alias("nb"),
             F.min("before").alias("skip"),
             (F.max("upto") - F.min("before")).alias("ninside"),
+            F.bool_and(F.col("lo") == F.col("hi")).alias("nsingle"),
         )
         state = state.join(chosen, keys, "left").select(
             *keys,
@@ -92,24 +107,23 @@ def group_quantile(df: DataFrame, keys: list[str], value: str, q: float | str) -
             F.coalesce("nb", "b").alias("b"),
             (F.col("below") + F.coalesce("skip", F.lit(0))).alias("below"),
             F.coalesce("ninside", "inside").alias("inside"),
+            F.coalesce("nsingle", "single").alias("single"),
         )
         state = _small_or_checkpointed(state)
-    # An interval holding one repeated value is its own answer; only the
-    # others (at most FINAL_ROWS values each) are ranked.
-    flat = state.where(F.col("a") == F.col("b")).select(*keys, "n", F.col("a").alias("threshold"))
-    spread = state.where(F.col("a") < F.col("b"))
-    final = data.join(spread.select(*keys, "a", "b", "below"), keys).where(
+    # An interval holding one repeated value, or no more rows than the allowed
+    # error, is its own answer; of the others the distinct values are ranked.
+    flat = state.where(near).select(*keys, "n", F.col("a").alias("threshold"))
+    spread = state.where(~near)
+    final = data.join(spread.select(*keys, "a", "b", "below", "r1", "r2"), keys).where(
         (F.col("v") >= F.col("a")) & (F.col("v") <= F.col("b"))
     )
-    ranked = final.withColumn(
-        "rank", F.col("below") + F.row_number().over(Window.partitionBy(*keys).orderBy("v")) - 1
-    )
-    picked = ranked.join(spread.select(*keys, "r1", "r2"), keys).where(
-        (F.col("rank") == F.col("r1")) | (F.col("rank") == F.col("r2"))
-    )
-    stats = picked.groupBy(*keys).agg(
-        F.max(F.when(F.col("rank") == F.col("r1"), F.col("v"))).alias("v1"),
-        F.max(F.when(F.col("rank") == F.col("r2"), F.col("v"))).alias("v2"),
+    distinct = final.groupBy(*keys, "v", "below", "r1", "r2").agg(F.count(F.lit(1)).alias("c"))
+    upto = F.col("below") + F.sum("c").over(Window.partitionBy(*keys).orderBy("v"))
+    ranked = distinct.withColumn("upto", upto)
+    # The order statistic of a rank is the first value that reaches beyond it.
+    stats = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("upto") > F.col("r1"), F.col("v"))).alias("v1"),
+        F.min(F.when(F.col("upto") > F.col("r2"), F.col("v"))).alias("v2"),
     )
     interpolated = spread.join(stats, keys).withColumn(
         "threshold", F.col("v1") + (F.col("h") - F.floor("h")) * (F.col("v2") - F.col("v1"))

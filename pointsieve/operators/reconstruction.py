@@ -78,25 +78,12 @@ def flag_above_approx_quantile(
     keys: list[str],
     q: float = QUANTILE,
     score: str = "error",
-    accuracy: int = 100_000,
-    exact_below: int = 20_000,
+    rank_error: float = 0.0004,
 ) -> DataFrame:
-    """Like :func:`flag_above_quantile`, with Spark's mergeable quantile sketch
-    for groups of at least ``exact_below`` rows.
-
-    The sketch's rank error is at most n / accuracy, well inside the
-    +/- 0.0005 n band allowed around the 99.9th percentile for such groups;
-    smaller groups, where one rank is wider than that band, use the exact
-    selection.
-    """
-    sizes = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    sizes = bounded_broadcast(sizes)
-    with_n = join_on(scored, sizes, keys)
-    big = with_n.where(F.col("n") >= exact_below)
-    approx = big.groupBy(*keys).agg(F.percentile_approx(score, q, accuracy).alias("threshold"))
-    exact = group_quantile(with_n.where(F.col("n") < exact_below), keys, score, q).select(*keys, "threshold")
-    cuts = bounded_broadcast(approx.unionByName(exact))
-    out = join_on(scored, cuts, keys)
+    """Like :func:`flag_above_quantile`, but the threshold's rank may be off by
+    ``rank_error`` of the group's rows, so the selection ends sooner."""
+    cuts = group_quantile(scored, keys, score, q, rank_error)
+    out = join_on(scored, bounded_broadcast(cuts.select(*keys, "threshold")), keys)
     return out.withColumn("is_outlier", F.col(score) > F.col("threshold"))
 
 
@@ -150,14 +137,21 @@ def score_vectors(df: DataFrame, keys: list[str], features: str, axes: DataFrame
 LAYER_WIDTHS = (2, 2, 3, 2, 1, 2, 3, 2)
 
 
-def _adam_fit(mu, cov, n, widths, lr, epochs, batch, seed, max_steps):
+# Training has settled when the best loss fell by less than this share (or is
+# this small) over so many steps.
+SETTLED_SHARE = 1e-3
+SETTLED_LOSS = 1e-12
+SETTLED_STEPS = 1000
+
+
+def _adam_fit(mu, cov, n, widths, lr, epochs, batch, seed):
     """Adam on the population mean squared error of a linear layer stack.
 
     The loss is quadratic in the data, so its value and exact gradient over
     the whole group follow from 2d sigma points that share its mean and
     covariance.  One step per mini-batch of the training schedule
-    (epochs x ceil(n / batch)), up to
-    ``max_steps``.
+    (epochs x ceil(n / batch)); whatever the group's size, training ends once the
+    loss has settled.
     """
     d = len(mu)
     rng = np.random.default_rng(seed)
@@ -172,14 +166,21 @@ def _adam_fit(mu, cov, n, widths, lr, epochs, batch, seed, max_steps):
     m1 = [[np.zeros_like(w), np.zeros_like(b)] for w, b in layers]
     m2 = [[np.zeros_like(w), np.zeros_like(b)] for w, b in layers]
     b1, b2, tiny = 0.9, 0.999, 1e-7
-    steps = min(int(epochs * np.ceil(n / batch)), max_steps)
-    loss = np.nan
-    for t in range(1, steps + 1):
+    scheduled = int(epochs * np.ceil(n / batch))
+    loss = best = before = np.inf
+    t = 0
+    while t < scheduled:
+        if t % SETTLED_STEPS == 0 and t:
+            if best <= SETTLED_LOSS or best > before * (1 - SETTLED_SHARE):
+                break
+            before = best
+        t += 1
         acts = [pts]
         for w, b in layers:
             acts.append(acts[-1] @ w.T + b)
         diff = acts[-1] - pts
         loss = float((wts[:, None] * diff * diff).sum() / d)
+        best = min(best, loss)
         grad = 2.0 * wts[:, None] * diff / d
         for li in range(len(layers) - 1, -1, -1):
             w, b = layers[li]
@@ -197,7 +198,7 @@ def _adam_fit(mu, cov, n, widths, lr, epochs, batch, seed, max_steps):
     for w, b in layers:
         a = w @ a
         c = w @ c + b
-    return a, c, loss, steps
+    return a, c, loss, t
 
 
 def train_layered(
@@ -208,7 +209,6 @@ def train_layered(
     epochs: int = 25,
     batch: int = 32,
     seed: int = 42,
-    max_steps: int = 20_000,
 ) -> DataFrame:
     """Per group: the trained map ``x -> A x + c`` (``matrix`` row-major,
     ``offset``), its final loss, the optimal rank-one loss and the steps taken.
@@ -226,7 +226,7 @@ def train_layered(
         for _, row in pdf.iterrows():
             mu = np.array([row["mean_x"], row["mean_y"]], dtype=float)
             cov = np.array([[row["var_x"], row["cov"]], [row["cov"], row["var_y"]]], dtype=float)
-            a, c, loss, steps = _adam_fit(mu, cov, int(row["n"]), widths, lr, epochs, batch, seed, max_steps)
+            a, c, loss, steps = _adam_fit(mu, cov, int(row["n"]), widths, lr, epochs, batch, seed)
             optimal = float(np.linalg.eigvalsh(cov)[0] / 2)
             out.append([row[k] for k in keys] + [int(row["n"]), steps, loss, optimal, a.ravel().tolist(), c.tolist()])
         return pd.DataFrame(out, columns=[*keys, "n", "steps", "loss", "optimal_loss", "matrix", "offset"])

@@ -30,8 +30,8 @@ from pointsieve.operators.zscore import score_zscores
 from pointsieve.plans.cluster_views import DENSITY_K, ZSCORE_K, merge_micro_clusters, micro_clusters
 from pointsieve.plans.common import complete_point_table, dataset_ranges, scale_points
 from pointsieve.plans.density_views import EPS, MIN_SAMPLES
-from pointsieve.session import bounded_broadcast, output_root
-from pointsieve.sources.lines import parsed_lines
+from pointsieve.session import bounded_broadcast, cut_lineage, output_root
+from pointsieve.sources.lines import parsed_lines, read_csv_positional
 from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
 
@@ -121,12 +121,30 @@ def file_zscore_outlier_job(spark: SparkSession, base: str) -> DataFrame:
     root = f"{output_root(spark)}/file_zscore_job"
     lines = read_table(spark, base, "point_lines").where(F.col("line") != "")
     rows = parsed_lines(lines).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    rows = rows.select("line_id", "file_id", "x", "y")
+    flagged = file_outliers(rows.select("line_id", "file_id", "x", "y"))
+    return _write_partitioned(flagged, f"{root}/outliers", "file_id")
+
+
+def csv_zscore_outliers(spark: SparkSession, path: str) -> DataFrame:
+    """Z-score outliers of a headerless CSV file, or of a folder of them taken as
+    one dataset: ``x``, ``y`` and the cluster that each was judged in.
+
+    The first two columns are x and y; lines without two finite numbers are left
+    out.
+    """
+    finite = [F.abs(c) < F.lit(float("inf")) for c in ("x", "y")]
+    rows = read_csv_positional(spark, path).where(finite[0] & finite[1])
+    rows = cut_lineage(rows.select(F.monotonically_increasing_id().alias("line_id"), F.lit(0).cast("long").alias("file_id"), "x", "y"))
+    return file_outliers(rows).select("x", "y", "cluster")
+
+
+def file_outliers(rows: DataFrame) -> DataFrame:
+    """Z-score outliers of each file's complete rows (``line_id``, ``file_id``,
+    ``x``, ``y``)."""
     ranges = column_ranges(rows, ["file_id"], ["x", "y"])
     scaled = minmax_scale(rows, ["file_id"], ["x", "y"], ranges=ranges)
     labelled, summaries = micro_clusters(scaled, ZSCORE_K, init="random", seed=SEED, group="file_id", id_col="line_id")
     mapping = merge_micro_clusters(summaries, group="file_id")
     clustered = relabel(labelled, ["file_id", "micro_cluster"], mapping)
     scored = score_zscores(clustered, ["file_id", "cluster"])
-    flagged = scored.where("is_outlier").select("line_id", "file_id", "x", "y", *MICRO, "cluster")
-    return _write_partitioned(flagged, f"{root}/outliers", "file_id")
+    return scored.where("is_outlier").select("line_id", "file_id", "x", "y", *MICRO, "cluster")
