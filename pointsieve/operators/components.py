@@ -42,15 +42,14 @@ def cell_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> Data
         pushed = both.join(labels.withColumnRenamed("cell", "src"), [*keys, "src"]).select(
             *keys, F.col("dst").alias("cell"), "comp"
         )
-        stepped = labels.unionByName(pushed).groupBy(*keys, "cell").agg(F.min("comp").alias("comp"))
+        known = labels.withColumn("old", F.col("comp")).unionByName(pushed.withColumn("old", F.lit(None).cast("long")))
+        stepped = known.groupBy(*keys, "cell").agg(F.min("comp").alias("comp"), F.max("old").alias("old"))
         jumped = stepped.join(
             stepped.select(*keys, F.col("cell").alias("comp"), F.col("comp").alias("comp2")), [*keys, "comp"], "left"
-        ).select(*keys, "cell", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"))
+        ).select(*keys, "cell", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"), "old")
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("comp", "old"), [*keys, "cell"]).where(
-            F.col("comp") != F.col("old")
-        )
-        labels = jumped
+        changed = jumped.where(F.col("comp") != F.col("old"))
+        labels = jumped.drop("old")
         if changed.isEmpty():
             return labels
     raise RuntimeError("component labels did not converge")
