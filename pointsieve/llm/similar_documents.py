@@ -41,6 +41,8 @@ FREQUENT_PER = 1000
 BITMAP_BITS = 1024
 LIMIT = 1 - ALIKE / 100 + 1e-9
 GROUP_BYTES = 64 << 20
+# Sets with a common signature that meet in one task.
+BLOCK = 512
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -273,21 +275,56 @@ def _components(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return cell_components(edges, nodes.select(F.col("set").alias("cell")), []).select(F.col("cell").alias("set"), "comp")
 
 
-def _open_pairs(members: DataFrame, compared: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs with a common signature that neither links nor distances to
-    their representative settle.  The representative itself has been
-    compared with all."""
+def _torn_members(members: DataFrame, compared: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of signatures whose sets are not all in one component, with their
+    distances to the representative.  The representative itself has been compared
+    with all."""
     rows = members.where("member <> hub").join(components.withColumnRenamed("set", "member"), "member")
-    torn = rows.groupBy("signature").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
-    rows = rows.join(torn.select("signature"), "signature", "left_semi")
+    torn = rows.groupBy("signature").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count("*").alias("n")).where("low < high")
+    rows = rows.join(torn.select("signature", "n"), "signature")
     rows = rows.join(compared.select("member", "hub", "least", "most"), ["member", "hub"])
-    rows = rows.join(nodes.select(F.col("set").alias("member"), "size"), "member")
-    a, b = rows.alias("a"), rows.alias("b")
-    beyond = F.greatest(F.col("a.least") - F.col("b.most"), F.col("b.least") - F.col("a.most")) > LIMIT
-    fits = (100 * F.col("a.size") >= ALIKE * F.col("b.size")) & (100 * F.col("b.size") >= ALIKE * F.col("a.size"))
-    other = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.comp") != F.col("b.comp"))
-    pairs = a.join(b, other & (F.col("a.member") > F.col("b.member")) & ~beyond & fits)
-    return pairs.select(F.col("a.member").alias("member"), F.col("b.member").alias("hub")).distinct()
+    return rows.join(nodes.select(F.col("set").alias("member"), "size", "bits"), "member")
+
+
+def _open_pairs(torn: DataFrame, groups: int) -> DataFrame:
+    """Pairs with a common signature that may be alike as far as links, distances
+    to their representative, sizes and bitmaps tell.
+
+    Members of a signature are dealt to blocks of about BLOCK, and each pair of
+    blocks meets in a task of its own, which hands on only the pairs left open.
+    """
+    blocks_of = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("member"), blocks_of)
+    dealt = torn.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1)))
+    meeting = F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = dealt.select(
+        F.pmod(meeting, F.lit(groups)).alias("group"), meeting.alias("meeting"), "member", "comp", "least", "most", "size", "bits",
+        "own", (F.col("own") == F.col("other")).alias("alone"),
+    )
+
+    def meet(group: pa.Table) -> pa.Table:
+        columns = {n: group.column(n).to_numpy() for n in ("meeting", "member", "comp", "least", "most", "size", "own", "alone")}
+        order = np.lexsort((columns["member"], columns["meeting"]))
+        columns = {n: c[order] for n, c in columns.items()}
+        bits = group.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(order), -1)[order]
+        meeting, member, comp, least, most, size, block, alone = columns.values()
+        found = [np.zeros((0, 2), np.int64)]
+        at, step = np.arange(len(order)), 0
+        while len(at):  # each row with the one ``step`` places further on in its meeting
+            step += 1
+            at = at[at + step < len(order)]
+            at = at[meeting[at] == meeting[at + step]]
+            a, b = at, at + step
+            fits = (comp[a] != comp[b]) & (alone[a] | (block[a] != block[b]))
+            fits &= np.maximum(least[a] - most[b], least[b] - most[a]) <= LIMIT
+            a, b = a[fits], b[fits]
+            apart = np.maximum(np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64), np.abs(size[a] - size[b]))
+            close = 2 * apart <= LIMIT * (size[a] + size[b] + apart)
+            found.append(np.stack([member[b[close]], member[a[close]]], 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["member", "hub"])
+
+    return dealt.groupBy("group").applyInArrow(meet, "member long, hub long").distinct()
 
 
 def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -319,7 +356,9 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     members = written(_represented(members), "represented")
     compared = _compared(members.where("member <> hub").select("member", "hub").distinct(), nodes, rows, "compared")
     components = _components(compared, nodes)
-    rest = _compared(_open_pairs(members, compared, components, nodes), nodes, rows, "rest")
+    torn = written(_torn_members(members, compared, components, nodes), "torn")
+    pairs = written(_open_pairs(torn, groups), "open")
+    rest = _compared(pairs, nodes, rows, "rest")
     if not rest.where("linked").isEmpty():
         components = _components(compared.unionByName(rest), nodes)
 
