@@ -56,9 +56,12 @@ def fingerprint_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, F.hex), ","))
 
 
-def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", derived: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``next_<column>``: values of the document with the next ``key``.
 
+    ``derived`` columns are added with their next values too.  They are computed
+    after documents have moved, so that only what they derive from is shuffled.
+
     The last document is followed by the first; null keys come first and equal
     keys are ordered by a hash of their values.  Documents are split into
     ranges of keys, each with a copy of the first document of the next range,
@@ -79,10 +82,11 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id") -> DataF
         F.array(F.struct(own.alias("range"), F.lit(False).alias("copy")), F.struct(follows.alias("range"), F.lit(True).alias("copy")))
     )
     spread = rows.withColumn("__place", F.explode(copies)).withColumn("__order", F.xxhash64(*columns))
-    window = Window.partitionBy("__place.range").orderBy("__place.copy", "__key", "__order")
-    for c in columns:
+    spread = spread.withColumn("__range", F.col("__place.range")).repartition("__range").withColumns(derived or {})
+    window = Window.partitionBy("__range").orderBy("__place.copy", "__key", "__order")
+    for c in [*columns, *(derived or {})]:
         spread = spread.withColumn(f"next_{c}", F.lead(c).over(window))
-    return spread.where("not __place.copy").drop("__key", "__place", "__order")
+    return spread.where("not __place.copy").drop("__key", "__place", "__range", "__order")
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     ``next_own``.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("own", sketch(F.col("text"))), ["text", "own"])
+    rows = with_next(rows, ["text"], derived={"own": sketch(F.col("text"))})
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
