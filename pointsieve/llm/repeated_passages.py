@@ -56,13 +56,17 @@ def _messages(docs: DataFrame, groups: int, window: int) -> DataFrame:
                 number += 1
                 keys, ties = (batch.column(c).slice(first, end - first).to_numpy(zero_copy_only=False) for c in (0, 1))
                 text, start, prefix, node = _suffix_runs(data, offsets, window)
+                by_key = np.lexsort((ties, keys))
                 rank = np.empty(len(keys), np.int64)
-                rank[np.lexsort((ties, keys))] = np.arange(len(keys))
+                rank[by_key] = np.arange(len(keys))
+                # Repeated rows are one document: only the first of them is compared.
+                copy = np.zeros(len(keys), bool)
+                copy[by_key[1:]] = (np.diff(keys[by_key]) == 0) & (np.diff(ties[by_key]) == 0)
                 order = np.argsort(rank[text], kind="stable")
+                order = order[~copy[text[order]]]
                 text, start, prefix, node = text[order], start[order], prefix[order], node[order]
                 fresh = np.zeros(len(node), bool)
                 fresh[np.unique(node, return_index=True)[1]] = True
-                # Repeated rows are one document: their copies are no earlier occurrences.
                 group = np.where(fresh, (prefix % np.uint64(groups)).astype(np.int64), groups + number % groups)
                 order = np.argsort(group, kind="stable")
                 text, start, prefix, node, group = text[order], start[order], prefix[order], node[order], group[order]
