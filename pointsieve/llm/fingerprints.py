@@ -15,6 +15,7 @@ from pointsieve.llm.expressions import let
 
 WORDS = 5
 KEPT_FRACTION = 1 / 4
+DRAWN = 50  # documents drawn for each range of keys
 
 
 def sketch(text: Column, fraction: float = KEPT_FRACTION, words: int = WORDS) -> Column:
@@ -64,24 +65,28 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", derived:
 
     The last document is followed by the first; null keys come first and equal
     keys are ordered by a hash of their values.  Documents are split into
-    ranges of keys, each with a copy of the first document of the next range,
-    so no task needs more than its own range.
+    ranges of keys and hashes, each with a copy of the first document of the
+    next range, so no task needs more than its own range.  Ranges begin at
+    documents drawn at random, so the first of each is known exactly.
     """
-    rows = docs.withColumn("__key", F.coalesce(F.col(key), F.lit(-(2**63))))
+    rows = docs.withColumns({"__key": F.coalesce(F.col(key), F.lit(-(2**63))), "__order": F.xxhash64(*columns)})
+    place = F.struct("__key", "__order")
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(
-        F.min("__key").alias("first"),
-        F.percentile_approx("__key", [i / ranges for i in range(1, ranges)], 100 * ranges).alias("cuts"),
-    ).first()
-    first = cuts["first"]
-    bounds = F.lit(sorted({c for c in cuts["cuts"] or [] if c > first})).cast("array<bigint>")
-    last = F.size(bounds)
-    own = F.size(F.filter(bounds, lambda b: b <= F.col("__key")))
-    follows = F.when(F.col("__key") == first, last).when(F.array_contains(bounds, F.col("__key")), own - 1)
+    size = rows.agg(F.count("*").alias("n"), F.min(place).alias("first")).first()
+    first = tuple(size["first"] or (0, 0))
+    # Some tens of pairs of numbers for each range, whatever the size of the table.
+    drawn = rows.select("__key", "__order").sample(min(1.0, DRAWN * ranges / max(1, size["n"])), 5).collect()
+    drawn = sorted(tuple(r) for r in drawn)
+    cuts = sorted({drawn[i * len(drawn) // ranges] for i in range(1, ranges)} - {first}) if drawn else []
+    keys, orders = (F.lit([c[i] for c in cuts]).cast("array<bigint>") for i in (0, 1))
+    bounds = F.arrays_zip(keys.alias("__key"), orders.alias("__order"))
+    own = F.size(F.filter(bounds, lambda b: b <= place))
+    begins = (F.col("__key") == first[0]) & (F.col("__order") == first[1])
+    follows = F.when(begins, len(cuts)).when(F.array_contains(bounds, place), own - 1)
     copies = F.when(follows.isNull(), F.array(F.struct(own.alias("range"), F.lit(False).alias("copy")))).otherwise(
         F.array(F.struct(own.alias("range"), F.lit(False).alias("copy")), F.struct(follows.alias("range"), F.lit(True).alias("copy")))
     )
-    spread = rows.withColumn("__place", F.explode(copies)).withColumn("__order", F.xxhash64(*columns))
+    spread = rows.withColumn("__place", F.explode(copies))
     spread = spread.withColumn("__range", F.col("__place.range")).repartition("__range").withColumns(derived or {})
     window = Window.partitionBy("__range").orderBy("__place.copy", "__key", "__order")
     for c in [*columns, *(derived or {})]:
