@@ -9,6 +9,7 @@ and again; each distinct piece of a block of texts is encoded once.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,11 @@ PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Pieces beyond this many bytes are encoded one by one instead of being looked
 # up by their 64-bit fingerprint.
 LONG_PIECE = 256
+# White space that forms one pre-token.  The regex engine keeps a state for each of
+# its characters and gives up at about a million, so such runs are split off first.
+LONG_RUN = 1 << 16
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{{LONG_RUN},}}")
 # Distinct pieces whose ids a worker remembers, some tens of bytes each.
 KNOWN_PIECES = 1_000_000
 
@@ -76,12 +82,27 @@ class BytePairCodec:
         free[:, ord("'")] = False
         return free.ravel()
 
+    def _encode_text(self, text: str) -> np.ndarray:
+        """Ids of one text.  Of a run of white space the pattern leaves the last
+        character to what follows, unless that is a special token or nothing."""
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not any(text.startswith(s.decode(), end) for s in self.special):
+                end -= 1
+            parts.append(self.coder.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+            parts.append(self.coder._encode_single_piece(text[run.start() : end]))
+            done = end
+        parts.append(self.coder.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate([np.asarray(p, np.uint32) for p in parts])
+
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of each piece, end to end, and the number of ids of each.  Pieces
-        travel in one string, kept apart by a special token."""
+        """Ids of each piece, end to end, and the number of ids of each.  Short
+        pieces travel in one string, kept apart by a special token."""
         joined = self.separator.encode().join(pieces).decode()
-        if joined.count(self.separator) >= len(pieces) or any(s.decode() in joined for s in self.special[1:]):
-            own = [np.array(self.coder.encode(p.decode(), allowed_special="all"), np.uint32) for p in pieces]
+        special = joined.count(self.separator) >= len(pieces) or any(s.decode() in joined for s in self.special[1:])
+        if special or any(len(p) >= LONG_RUN for p in pieces):
+            own = [self._encode_text(p.decode()) for p in pieces]
             return np.concatenate(own), np.array([len(ids) for ids in own])
         ids = self.coder.encode_to_numpy(joined, allowed_special="all").astype(np.uint32)
         breaks = np.flatnonzero(ids == self.separator_id)
