@@ -17,18 +17,21 @@ from pointsieve.llm import (
     exact_duplicates,
     fingerprints,
     packing,
+    periodic_runs,
+    prefix_coding,
     private_data,
     repeated_passages,
     similar_documents,
+    token_alignment,
     token_files,
     toxicity,
 )
 from pointsieve.sources.tables import table_path
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary (default: byte-level BPE) in ``folder`` (default: TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -121,3 +124,55 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, base: str) -> DataFrame:
     """Each conversation as a training text for each of its speakers."""
     return chat.render_perspectives(read(spark, base, "conversations"))
+
+
+def prefix_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of each document by its prefixes, and the bytes they decode to."""
+    ranks = vocabulary_file(name="byte_bpe_50k.tiktoken")
+    rows = prefix_coding.encode_by_prefixes(read(spark, base, "documents").select("doc_id", "text"), ranks)
+    rows = prefix_coding.decode_by_prefixes(rows, ranks)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual its
+    matches are in the corpus."""
+    links = token_alignment.link_tokens(
+        read(spark, base, "documents").select("doc_id", "text"),
+        vocabulary_file(name="byte_bpe_50k.tiktoken"),
+        vocabulary_file(name="piece_bpe_32k.model"),
+    )
+    scores = token_alignment.score_links(links, token_alignment.count_pairs(links))
+    groups = token_alignment.token_groups(links)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    groups = groups.select("__row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    sums = [F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")]
+    return groups.join(scores, "__row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``doc_id`` and ``text``: their number, the one that repeats its
+    period most often and digests of all runs and of the text without repeats."""
+    rows = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    runs = F.col("runs")
+    # Exact ratios, compared crosswise; the first of equal ones stays.
+    most = F.aggregate(
+        runs,
+        F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"),
+        lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best),
+    )
+    listed = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = rows.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        most.alias("most"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("(1000 * most.length) div most.period")
+    return rows.select("doc_id", "n_runs", "most.*", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

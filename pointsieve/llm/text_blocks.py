@@ -35,6 +35,18 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
+def row_slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows whose ``sizes`` add up to about ``limit``; a larger row
+    forms a run of its own."""
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(first, end - first)
+        first = end
+
+
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices ``flat[start : start + length]``, end to end."""
     ends = np.cumsum(lengths)
