@@ -14,10 +14,12 @@ itself, and matches that occur again and again are looked up.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,10 +31,12 @@ from pyspark.sql import functions as F
 from pointsieve.llm.byte_pairs import PATTERN
 from pointsieve.llm.text_blocks import row_slices
 
-# Pieces and pairs of tokens that a worker remembers, about a hundred bytes each.
-KNOWN = 400_000
+# Pieces and pairs of tokens that a worker remembers, some 200 bytes each.
+KNOWN = 300_000
 # Longer pieces hardly ever occur twice.
 KNOWN_LENGTH = 64
+# The same pattern where all characters are ASCII, for the faster engine.
+ASCII_PATTERN = PATTERN.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9").replace(" ?a-zA-Z+", " ?[a-zA-Z]+").replace(" ?0-9+", " ?[0-9]+")
 BORDER = regex.compile(r"(?<=\S)\s")
 
 
@@ -61,20 +65,24 @@ class PrefixTable:
         self.last += old[len(self.last) - moved :]
 
     def _grow(self, end: int) -> None:
-        data, last, ranks = self.data, self.last, self.coder.ranks
-        for stop in range(len(last), end + 1):
-            for length in self.coder.lengths[data[max(0, stop - 2) : stop]]:
-                token = ranks.get(data[stop - length : stop], -1) if length <= stop else -1
-                if token >= 0 and (length == stop or self.coder.may_follow(last[stop - length], token)):
+        last, lengths = self.last, self.coder.lengths
+        stop = len(last) - 1
+        seen = max(0, stop - self.coder.longest)
+        # All tokens in the text by their ends; of one end the longest first.
+        for at, token in self.coder.finder.iter(self.data[seen:end].decode("latin-1")):
+            at += seen
+            if at == stop:
+                before = last[at + 1 - lengths[token]]
+                if before < 0 or self.coder.may_follow(before, token):
                     last.append(token)
-                    break
+                    stop += 1
 
     def ids(self) -> array:
         """The tokens of the whole piece."""
         found, at = array("i"), len(self.data)
         while at:
             found.append(self.last[at])
-            at -= len(self.coder.tokens[self.last[at]])
+            at -= self.coder.lengths[self.last[at]]
         found.reverse()
         return found
 
@@ -88,15 +96,16 @@ class PrefixCoder:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        # Which tokens can end a text is told by its last two bytes.
-        lengths: dict[bytes, set[int]] = {bytes([a, b]): {1} for a in range(256) for b in range(256)}
-        for token in self.ranks:
-            lengths.setdefault(token[-2:], {1}).add(len(token))
-        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+        self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
+        self.finder = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            self.finder.add_word(token.decode("latin-1"), rank)
+        self.finder.make_automaton()
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}  # their ids as 32-bit integers
         self.pattern = regex.compile(PATTERN)
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; none for a single byte."""
@@ -138,40 +147,53 @@ class PrefixCoder:
     def stand_ins(self) -> dict[int, str]:
         """Characters that this edition of Unicode and that of the tiktoken library
         class differently as letters or digits, each with one classed the same way."""
-        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
         plain = {bytes([i]): i for i in range(256)}
         found: dict[int, str] = {}
         for kind, example in (("L", "é"), ("N", "²")):
             only = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}", mergeable_ranks=plain, special_tokens={})
-            there, here = set(bytes(only.encode_ordinary(every)).decode()), set(regex.findall(rf"\p{{{kind}}}", every))
-            found |= {ord(c): "€" for c in here - there if ord(c) not in found}
-            found |= {ord(c): example for c in there - here}
+            here = regex.compile(rf"\p{{{kind}}}")
+            for first in range(0, 0x110000, 1 << 12):
+                if 0xD800 <= first < 0xE000:  # halves of other characters
+                    continue
+                some = "".join(map(chr, range(first, first + (1 << 12))))
+                own, library = set(here.findall(some)), set(bytes(only.encode_ordinary(some)).decode())
+                found |= {ord(c): "€" for c in own - library if ord(c) not in found}
+                found |= {ord(c): example for c in library - own}
         return found
 
+    @cached_property
+    def has_stand_ins(self):
+        """Finds texts that may hold such a character."""
+        near = "".join(regex.escape(chr(c)) for c in self.stand_ins if c < 0x10000)
+        return re.compile(f"[{near}\U00010000-\U0010ffff]").search
+
     def split(self, text: str) -> list[str]:
         """The matches of the pre-tokenisation pattern, which cover the text."""
         if text.isascii():
+            return self.split_ascii(text)
+        if not self.has_stand_ins(text):
             return self.pattern.findall(text)
         classed = text.translate(self.stand_ins)
-        if classed == text:
-            return self.pattern.findall(text)
         return [text[m.start() : m.end()] for m in self.pattern.finditer(classed)]
 
-    def encode(self, text: str) -> array:
-        """Token ids of a text, in which nothing counts as a special token."""
-        found = array("i")
-        for piece in self.split(text):
-            ids = self.known.get(piece)
-            if ids is None:
-                data = piece.encode()
-                ids = array("i", [self.ranks[data]]) if data in self.ranks else PrefixTable(self, data).ids()
-                if len(piece) <= KNOWN_LENGTH:
-                    if len(self.known) >= KNOWN:
-                        self.known.clear()
-                    self.known[piece] = ids
-            found.extend(ids)
+    def _encode_piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        ids = array("i", [self.ranks[data]]) if data in self.ranks else PrefixTable(self, data).ids()
+        found = ids.tobytes()
+        if len(piece) <= KNOWN_LENGTH:
+            if len(self.known) >= KNOWN:
+                self.known.clear()
+            self.known[piece] = found
         return found
 
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text, in which nothing counts as a special token."""
+        pieces = self.split(text)
+        found = [*map(self.known.get, pieces)]
+        if None in found:
+            found = [self.known.get(p) or self._encode_piece(p) for p in pieces]
+        return np.frombuffer(b"".join(found), np.int32)
+
     def encode_edited(self, text: str, ids: np.ndarray, start: int, end: int, new: str) -> tuple[str, np.ndarray]:
         """The text with ``new`` in place of the characters from ``start`` to
         ``end``, and its ids, of which only those near the edit are encoded anew.
@@ -182,14 +204,15 @@ class PrefixCoder:
         first = next((i for i in range(start - 1, 0, -1) if BORDER.match(text, i)), 0)
         behind = BORDER.search(text, end + 1)
         last = behind.start() if behind else len(text)
-        ends = np.cumsum([0, *(len(self.tokens[i]) for i in ids.tolist())])
+        ends = np.cumsum([0, *map(self.lengths.__getitem__, ids.tolist())])
         a, b = np.searchsorted(ends, [len(text[:first].encode()), len(text[:last].encode())])
-        middle = np.asarray(self.encode(text[first:start] + new + text[end:last]), np.int32)
+        middle = self.encode(text[first:start] + new + text[end:last])
         return text[:start] + new + text[end:], np.concatenate([ids[:a], middle, ids[b:]])
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    @cached_property
+    def table(self) -> pa.Array:
+        """The bytes of each id."""
+        return pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -204,6 +227,12 @@ def id_lists(found: list) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), pa.array(flat))
 
 
+def spelt(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for in a table of tokens."""
+    flat, bounds = ids.flatten(), np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), tokens.take(flat)), b"")
+
+
 def encode_by_prefixes(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replaces the text column by ``ids``, the token ids (array<int>) of each
     whole text under the rank file ``ranks``.
@@ -235,8 +264,8 @@ def decode_by_prefixes(rows: DataFrame, ranks: str, ids: str = "ids", decoded: s
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, pc.list_value_length(batch.column(columns.index(ids)))):
-                found = [coder(ranks).decode(i) for i in part.column(columns.index(ids)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], [*columns, decoded])
+                found = spelt(part.column(columns.index(ids)), coder(ranks).table)
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*columns, decoded])
 
     return ready.mapInArrow(decode, ready.withColumn(decoded, F.lit(b"")).schema)
 

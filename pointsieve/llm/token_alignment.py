@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.prefix_coding import coder, id_lists
+from pointsieve.llm.prefix_coding import coder, id_lists, spelt
 from pointsieve.llm.storage import written
 from pointsieve.llm.text_blocks import row_slices
 
@@ -31,18 +31,9 @@ from pointsieve.llm.text_blocks import row_slices
 # there can't be more of them than this.
 FREQUENT = 100_000
 LINKS = ["a_link", "b_link", "a_ends", "b_ends"]
-BLOCK_LINKS = 1 << 20
-
-
-def _table(tokens: list[bytes]) -> pa.Array:
-    return pa.array(tokens, pa.binary())
-
-
-@lru_cache(maxsize=2)
-def byte_tokens(ranks: str) -> pa.Array:
-    """The bytes of each id of a rank file."""
-    known = coder(ranks).tokens
-    return _table([known.get(i, b"") for i in range(max(known) + 1)])
+# Bytes of text and links that are worked on at once.
+BLOCK_BYTES = 1 << 19
+BLOCK_LINKS = 1 << 19
 
 
 @lru_cache(maxsize=2)
@@ -51,12 +42,7 @@ def piece_model(path: str) -> tuple[sentencepiece.SentencePieceProcessor, pa.Arr
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    return model, _table(tokens)
-
-
-def _joined(ids: pa.Array, tokens: pa.Array) -> pa.Array:
-    """The bytes that each list of ids stands for."""
-    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
+    return model, pa.array(tokens, pa.binary())
 
 
 def _ends(ids: pa.Array, tokens: pa.Array, kind: str) -> pa.Table:
@@ -98,14 +84,14 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, b_tokens = piece_model(pieces)
-        a_tokens = byte_tokens(ranks)
+        a_tokens = coder(ranks).table
         for batch in batches:
-            for part in row_slices(batch, pc.binary_length(batch.column(len(others) + 1))):
+            for part in row_slices(batch, pc.binary_length(batch.column(len(others) + 1)), BLOCK_BYTES):
                 texts = part.column(len(others) + 1).to_pylist()
                 a_ids = id_lists([coder(ranks).encode(f" {t}") if t else [] for t in texts])
                 b_ids = id_lists(model.encode(texts, num_threads=1))
                 whole = pa.array([f" {t}".encode() if t else b"" for t in texts], pa.binary())
-                same = pc.and_(pc.equal(_joined(a_ids, a_tokens), whole), pc.equal(_joined(b_ids, b_tokens), whole))
+                same = pc.and_(pc.equal(spelt(a_ids, a_tokens), whole), pc.equal(spelt(b_ids, b_tokens), whole))
                 none = pa.scalar([], a_ids.type)
                 a_ids, b_ids = (pc.if_else(same, ids, none) for ids in (a_ids, b_ids))
                 links = links_of(a_ids, b_ids, a_tokens, b_tokens)
