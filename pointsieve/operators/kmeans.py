@@ -10,8 +10,8 @@ All groups (datasets, files) are clustered in the same passes.  A round is:
    when the centre table is too large to broadcast, the centres are packed
    into one array row per group, joined to the points, and the same rule runs
    as a built-in ``aggregate`` expression;
-3. ``groupBy(group, centre)`` sums the members with map-side partial
-   aggregation, so only (partitions x k) rows per group are shuffled.
+3. each task sums the members of each centre, so that only sums leave it, and
+   ``groupBy(group, centre)`` adds up those of all tasks.
 
 The points are never shuffled, so a hot group costs no more than its share
 of the scan.  Centres are small model state; each round's table is either
@@ -19,7 +19,10 @@ kept on the driver (when small) or checkpointed, so lineage never grows.
 
 Initial centres are the first k distinct positions of each group, ordered by
 the smallest id holding each (``first_k``, reproducible) or by a seeded hash
-of the position (``random``).
+of the position (``random``), or are spread over the group by scalable
+k-means++ (``parallel``): a few rounds each draw 2 k positions, likelier the
+further they lie from those drawn before, and k of the drawn positions are
+then chosen by what lies around them.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +45,9 @@ ROUND_DIGITS = 12
 # Points handled per numpy distance matrix, bounding worker memory to
 # CHUNK x k x dims doubles.
 CHUNK = 8192
+# Rounds of scalable k-means++, and positions drawn in each, as multiples of k.
+DRAWS = 4
+DRAWN = 2
 
 
 def _sq_dist(features: Column, center: Column) -> Column:
@@ -56,12 +63,13 @@ def initial_centers(
     init: str = "first_k",
     seed: int = 42,
 ) -> DataFrame:
-    """``(group, center_index, center)``: the first k distinct positions.
+    """``(group, center_index, center)``: k distinct positions, all of them if a
+    group has fewer.
 
-    ``k`` is a number or the name of a per-group column.  The row_number
-    filter lets Spark keep only the first k per group in each partition
-    before the shuffle.
+    ``k`` is a number or the name of a per-group column.
     """
+    if init == "parallel":
+        return _spread_centers(points, group, k, seed)
     pos = points.groupBy(group, "features").agg(F.min(id_col).alias("first_id"))
     if init == "first_k":
         order = [F.col("first_id")]
@@ -69,17 +77,79 @@ def initial_centers(
         order = [F.xxhash64(F.lit(seed), "features"), F.col("first_id")]
     else:
         raise ValueError(f"unknown init {init!r}")
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     if isinstance(k, str):
-        per_group = points.select(group, k).distinct()
-        kmax = per_group.agg(F.max(k)).collect()[0][0] or 0
-        pos = pos.join(per_group, group)
-        ranked = pos.withColumn("rn", rank).where(F.col("rn") <= F.lit(int(kmax))).where(F.col("rn") <= F.col(k))
-    else:
-        ranked = pos.withColumn("rn", rank).where(F.col("rn") <= F.lit(int(k)))
+        pos = pos.join(points.select(group, k).distinct(), group)
+    ranked = _first_of_group(pos, group, k, order)
     return ranked.select(group, (F.col("rn") - 1).cast("int").alias("center_index"), F.col("features").alias("center"))
 
 
+def _first_of_group(pos: DataFrame, group: str, k: int | str, order: list[Column], times: int = 1) -> DataFrame:
+    """The first ``times * k`` rows of each group with their number ``rn``.  Only
+    so many rows of a group leave each partition."""
+    most = k if isinstance(k, int) else pos.agg(F.max(k)).first()[0] or 0
+    ranked = pos.withColumn("rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    ranked = ranked.where(F.col("rn") <= F.lit(int(most) * times))
+    return ranked if isinstance(k, int) else ranked.where(F.col("rn") <= times * F.col(k))
+
+
+def _spread_centers(points: DataFrame, group: str, k: int | str, seed: int) -> DataFrame:
+    """Initial centres by scalable k-means++.
+
+    A round draws without repetition: the position with the least value of an
+    exponential variable whose rate is its cost comes first.  The variable depends
+    on seed, round and position alone, so a rerun draws the same.
+    """
+    per_group = [k] if isinstance(k, str) else []
+    pos = cut_lineage(points.groupBy(group, *per_group, "features").agg(F.count("*").alias("w")))
+
+    def order(draw: int, rate: Column) -> list[Column]:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), "features"), 11)
+        return [-F.log((bits + 0.5) / F.lit(float(1 << 53))) / rate, F.col("features")]
+
+    def drawn(rows: DataFrame, draw: int) -> DataFrame:
+        number = (F.col("rn") + F.lit(draw << 20)).cast("int")
+        return rows.select(group, number.alias("center_index"), F.col("features").alias("center"))
+
+    first = _first_of_group(pos, group, 1, order(0, F.col("w")))
+    chosen, rows = _materialise(pos.sparkSession, drawn(first, 0))
+    for draw in range(1, DRAWS + 1):
+        apart = assign_nearest(pos, chosen, group, rows).where(F.col("sq_distance") > 0).drop("center_index")
+        far = _first_of_group(apart, group, k, order(draw, F.col("w") * F.col("sq_distance")), DRAWN)
+        chosen, rows = _materialise(pos.sparkSession, chosen.unionByName(drawn(far, draw)))
+    around = assign_nearest(pos, chosen, group, rows).groupBy(group, "center_index", *per_group).agg(F.sum("w").alias("w"))
+    around = chosen.join(around, [group, "center_index"])
+    count = k if isinstance(k, str) else None
+
+    def choose(candidates):
+        candidates = candidates.sort_values("center_index", ignore_index=True)
+        wanted = int(candidates[count].iloc[0]) if count else k
+        at = _seeded_choice(np.stack(candidates["center"]), candidates["w"].to_numpy(np.float64), wanted, seed)
+        picked = candidates.loc[at, [group, "center_index", "center"]]
+        return picked.assign(center_index=np.arange(len(at), dtype=np.int32))
+
+    # A group has at most 1 + DRAWS * DRAWN * k rows here.
+    return around.groupBy(group).applyInPandas(choose, chosen.schema)
+
+
+def _seeded_choice(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[int]:
+    """Weighted k-means++ over a few positions: each next one is the best of
+    several drawn in proportion to their cost."""
+    chance = np.random.default_rng(seed)
+    trials = 2 + int(np.log(max(k, 1)))
+    chosen = [int(chance.choice(len(weights), p=weights / weights.sum()))] if k > 0 else []
+    near = ((positions - positions[chosen[0]]) ** 2).sum(1) if chosen else weights
+    while len(chosen) < k:
+        cost = weights * near
+        if not cost.any():
+            break
+        tried = chance.choice(len(cost), trials, p=cost / cost.sum())
+        left = np.minimum(near, ((positions[None] - positions[tried, None]) ** 2).sum(2))
+        best = int(np.argmin(left @ weights))
+        chosen.append(int(tried[best]))
+        near = left[best]
+    return chosen
+
+
 def _packed(centers: DataFrame, group: str) -> DataFrame:
     return centers.groupBy(group).agg(
         F.array_sort(F.collect_list(F.struct("center_index", "center"))).alias("centers")
@@ -101,34 +171,72 @@ def _centre_table(rows, group: str) -> dict:
     return table
 
 
+def _nearest(pdf, table, group: str, dims: int):
+    """For each group in a batch: its centre indices, its rows, their coordinates
+    and the place and squared distance of the nearest centre."""
+    coords = pdf[[f"__f{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+    for g, rows in pdf.groupby(group, sort=False).indices.items():
+        if g not in table:
+            continue
+        ids, cc = table[g]
+        for lo in range(0, len(rows), CHUNK):
+            own = rows[lo : lo + CHUNK]
+            part = coords[own, : cc.shape[1]]
+            # Squared differences summed axis by axis, in axis order.
+            d = np.zeros((len(part), len(ids)))
+            for j in range(cc.shape[1]):
+                diff = part[:, j : j + 1] - cc[None, :, j]
+                d += diff * diff
+            pick = np.argmin(d, axis=1)
+            yield g, ids, own, part, pick, d[np.arange(len(part)), pick]
+
+
 def _nearest_batches(batches, table, group: str, dims: int):
     """Nearest centre of every row of every Arrow batch, group by group."""
-    cols = [f"__f{i}" for i in range(dims)]
     for pdf in batches:
         best = np.full(len(pdf), -1, dtype=np.int32)
         dist = np.full(len(pdf), np.nan)
-        coords = pdf[cols].to_numpy(dtype=np.float64)
-        for g, rows in pdf.groupby(group, sort=False).indices.items():
-            if g not in table:
-                continue
-            ids, cc = table[g]
-            feats = coords[rows, : cc.shape[1]]
-            for lo in range(0, len(rows), CHUNK):
-                part = feats[lo : lo + CHUNK]
-                # Squared differences summed axis by axis, in axis order.
-                d = np.zeros((len(part), len(ids)))
-                for j in range(cc.shape[1]):
-                    diff = part[:, j : j + 1] - cc[None, :, j]
-                    d += diff * diff
-                pick = np.argmin(d, axis=1)
-                best[rows[lo : lo + CHUNK]] = ids[pick]
-                dist[rows[lo : lo + CHUNK]] = d[np.arange(len(part)), pick]
-        out = pdf.drop(columns=cols)
+        for _, ids, rows, _, pick, near in _nearest(pdf, table, group, dims):
+            best[rows] = ids[pick]
+            dist[rows] = near
+        out = pdf.drop(columns=[f"__f{i}" for i in range(dims)])
         out["center_index"] = best
         out["sq_distance"] = dist
         yield out
 
 
+def _summed_batches(batches, table, group: str, dims: int):
+    """Number and coordinate sums of each centre's members over all batches of a
+    task."""
+    totals: dict = {}
+    for pdf in batches:
+        for g, ids, _, part, pick, _ in _nearest(pdf, table, group, dims):
+            sums = totals.setdefault(g, np.zeros((1 + part.shape[1], len(ids))))
+            sums[0] += np.bincount(pick, minlength=len(ids))
+            for i in range(part.shape[1]):
+                sums[1 + i] += np.bincount(pick, part[:, i], len(ids))
+    if not totals:
+        return
+    used = {g: np.flatnonzero(sums[0]) for g, sums in totals.items()}
+    wide = [np.pad(sums[:, used[g]], ((0, 1 + dims - len(sums)), (0, 0)), constant_values=np.nan) for g, sums in totals.items()]
+    values = np.concatenate(wide, 1)
+    sizes = [len(own) for own in used.values()]
+    yield pd.DataFrame(
+        {
+            group: np.repeat(np.array(list(totals), dtype=object), sizes),
+            "center_index": np.concatenate([table[g][0][own] for g, own in used.items()]),
+            "n": values[0].astype(np.int64),
+            **{f"s{i}": values[1 + i] for i in range(dims)},
+            "dim": np.repeat([len(sums) - 1 for sums in totals.values()], sizes),
+        }
+    )
+
+
+def _with_coordinates(points: DataFrame, dims: int) -> DataFrame:
+    """Coordinates travel to the kernel as plain double columns."""
+    return points.withColumns({f"__f{i}": F.try_element_at("features", F.lit(i + 1)) for i in range(dims)})
+
+
 def assign_nearest(points: DataFrame, centers: DataFrame, group: str, rows: list | None = None) -> DataFrame:
     """Adds ``center_index`` and ``sq_distance`` of each point's nearest centre.
 
@@ -143,10 +251,7 @@ def assign_nearest(points: DataFrame, centers: DataFrame, group: str, rows: list
     spark = points.sparkSession
     table = spark.sparkContext.broadcast(_centre_table(rows, group))
     dims = max((len(r["center"]) for r in rows), default=0)
-    # Coordinates travel to the kernel as plain double columns.
-    flat = points.withColumns(
-        {f"__f{i}": F.try_element_at("features", F.lit(i + 1)) for i in range(dims)}
-    )
+    flat = _with_coordinates(points, dims)
     schema = T.StructType(
         points.schema.fields
         + [T.StructField("center_index", T.IntegerType()), T.StructField("sq_distance", T.DoubleType())]
@@ -176,11 +281,24 @@ def _assign_by_join(points: DataFrame, centers: DataFrame, group: str) -> DataFr
     )
 
 
-def _member_sums(assigned: DataFrame, group: str, dims: int) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.sum(F.try_element_at("features", F.lit(i + 1))).alias(f"s{i}") for i in range(dims)
-    ] + [F.max(F.size("features")).alias("dim")]
-    return assigned.groupBy(group, "center_index").agg(*aggs)
+def _member_sums(points: DataFrame, centers: DataFrame, group: str, dims: int, rows: list | None) -> DataFrame:
+    """``(group, center_index, n, s0, s1, ..., dim)``: members of each centre and
+    the sums of their coordinates."""
+    names = ["n", *[f"s{i}" for i in range(dims)]]
+    if rows is None:
+        columns = [F.try_element_at("features", F.lit(i + 1)).alias(f"s{i}") for i in range(dims)]
+        assigned = assign_nearest(points, centers, group)
+        partial = assigned.select(group, "center_index", F.lit(1).alias("n"), *columns, F.size("features").alias("dim"))
+    else:
+        table = points.sparkSession.sparkContext.broadcast(_centre_table(rows, group))
+        kinds = [("center_index", T.IntegerType()), ("n", T.LongType()), *[(f"s{i}", T.DoubleType()) for i in range(dims)]]
+        schema = T.StructType([points.schema[group], *[T.StructField(*k) for k in kinds], T.StructField("dim", T.IntegerType())])
+
+        def kernel(batches):
+            yield from _summed_batches(batches, table.value, group, dims)
+
+        partial = _with_coordinates(points.select(group, "features"), dims).drop("features").mapInPandas(kernel, schema)
+    return partial.groupBy(group, "center_index").agg(*[F.sum(n).alias(n) for n in names], F.max("dim").alias("dim"))
 
 
 def lloyd(
@@ -192,13 +310,15 @@ def lloyd(
     init: str = "first_k",
     seed: int = 42,
     round_digits: int | None = ROUND_DIGITS,
+    start: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Runs ``rounds`` assignment-and-mean rounds.
 
     ``points`` has ``group``, ``id_col`` and ``features`` (array<double>).
     Returns ``(centers, assigned)``: the final ``(group, center_index,
     center, n)`` and the points with the index of their nearest final centre.
-    A centre without members stays where it is.
+    A centre without members stays where it is.  ``start`` gives initial centres
+    ``(group, center_index, center)`` instead of ``k`` and ``init``.
     """
     spark = points.sparkSession
     per_group = [k] if isinstance(k, str) else []
@@ -209,9 +329,9 @@ def lloyd(
         feats = feats.repartition(cores)
     feats = cut_lineage(feats)
     dims = feats.agg(F.max(F.size("features"))).collect()[0][0] or 0
-    centers, rows = _materialise(spark, initial_centers(feats, group, id_col, k, init, seed))
+    centers, rows = _materialise(spark, initial_centers(feats, group, id_col, k, init, seed) if start is None else start)
     for _ in range(rounds):
-        sums = _member_sums(assign_nearest(feats, centers, group, rows), group, dims)
+        sums = _member_sums(feats, centers, group, dims, rows)
         mean = F.slice(F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dims)]), 1, F.col("dim"))
         if round_digits is not None:
             mean = F.transform(mean, lambda v: F.round(v, round_digits))

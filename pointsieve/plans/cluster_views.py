@@ -12,6 +12,8 @@ cost depends on k, not on the number of points.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from pointsieve.operators.kmeans import assign_nearest, initial_centers, lloyd
 from pointsieve.operators.merging import merge_clusters, merge_steps
 from pointsieve.operators.zscore import adaptive_threshold, score_zscores, shape_statistics
 from pointsieve.plans.common import SCALED_POINTS_CTE, complete_point_table, dataset_ranges, scale_points, with_cells
-from pointsieve.session import bounded_broadcast, output_root
+from pointsieve.session import bounded_broadcast, cut_lineage, output_root
 from pointsieve.sources.settings import settings_for
 from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
@@ -280,7 +282,8 @@ def micro_clusters(
         group, "center_index", F.col("center")[0].alias("micro_cx"), F.col("center")[1].alias("micro_cy")
     )
     labelled = assigned.drop("features", "sq_distance").join(bounded_broadcast(model), [group, "center_index"])
-    labelled = labelled.withColumnRenamed("center_index", "micro_cluster")
+    # Merging, relabelling and scoring all read the labels.
+    labelled = cut_lineage(labelled.withColumnRenamed("center_index", "micro_cluster"))
     summaries = cluster_centroids(labelled, [group, "micro_cluster", "micro_cx", "micro_cy"]).select(
         group, "micro_cluster", "micro_cx", "micro_cy", "n", "sum_x", "sum_y"
     )
@@ -303,18 +306,41 @@ def kmeans_merge_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_fit_seeded(spark: SparkSession, base: str) -> DataFrame:
     """Seeded k-means per dataset with the k and random state of its z-score
-    settings (150 and 42 by default), from randomly chosen distinct positions."""
+    settings (150 and 42 by default), from centres spread by scalable k-means++."""
     params = read_table(spark, base, "detector_params")
     s = scale_points(complete_point_table(spark, base))
     groups = settings_for(s.select(DS).distinct(), params, "zscore").select(DS, "k", "random_state")
     seeds = [r[0] for r in groups.select("random_state").distinct().collect()]
-    fitted = []
-    for seed in seeds:
+    out = None
+    for seed in seeds or [0]:  # without datasets one fit gives the empty table
         part = s.join(groups.where(F.col("random_state") == seed), DS, "left_semi").join(groups.select(DS, "k"), DS)
         pts = part.withColumn("features", F.array("x_scaled", "y_scaled"))
-        centers, _ = lloyd(pts, DS, "point_id", "k", init="random", seed=int(seed))
-        fitted.append(centers)
-    out = fitted[0]
-    for extra in fitted[1:]:
-        out = out.unionByName(extra)
+        centers, _ = lloyd(pts, DS, "point_id", "k", init="parallel", seed=int(seed))
+        out = centers if out is None else out.unionByName(centers)
     return out.select(DS, "center_index", F.col("center")[0].alias("cx"), F.col("center")[1].alias("cy"), "n")
+
+
+def kmeans_parallel_init(spark: SparkSession, base: str) -> DataFrame:
+    """How much the choice of initial centres matters: per dataset, k-means from
+    centres spread by scalable k-means++, from random and from the first distinct
+    positions, with the summed squared distances before and after its rounds."""
+    pts = cut_lineage(feature_points(spark, base).select(DS, "point_id", "features"))
+    inits = ["parallel", "random", "first_k"]
+
+    def named(rows: DataFrame, init: str) -> DataFrame:
+        return rows.withColumns({"start": F.lit(init), "run": F.concat_ws(":", F.lit(init), DS)})
+
+    starts = [named(initial_centers(pts, DS, "point_id", ZSCORE_K, init), init) for init in inits]
+    starts = cut_lineage(reduce(DataFrame.unionByName, starts))
+    # The three starts of a dataset are groups of their own, fitted in the same passes.
+    runs = reduce(DataFrame.unionByName, [named(pts, init) for init in inits]).select("run", "point_id", "features")
+    first = starts.select("run", "center_index", "center")
+    before = assign_nearest(runs, first, "run").groupBy("run").agg(F.sum("sq_distance").alias("start_cost"))
+    centers, assigned = lloyd(runs, "run", "point_id", ZSCORE_K, start=first)
+    after = assigned.groupBy("run").agg(F.sum("sq_distance").alias("cost"))
+    moved = centers.select("run", "center_index", F.col("center").alias("moved"))
+    listed = F.array_sort(F.collect_list(F.struct("center_index", "center", "moved")))
+    fits = starts.join(moved, ["run", "center_index"]).groupBy(DS, "start", "run").agg(listed.alias("c"))
+    return fits.join(before, "run").join(after, "run").select(
+        DS, "start", F.size("c").alias("k"), F.col("c.center").alias("start_centres"), F.col("c.moved").alias("centres"), "start_cost", "cost"
+    )

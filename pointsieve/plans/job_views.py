@@ -51,7 +51,7 @@ def clustered_points(spark: SparkSession, base: str, k: int, seed: int = SEED):
     complete = complete_point_table(spark, base)
     ranges = dataset_ranges(complete)
     scaled = scale_points(complete, ranges)
-    labelled, summaries = micro_clusters(scaled, k, init="random", seed=seed)
+    labelled, summaries = micro_clusters(scaled, k, init="parallel", seed=seed)
     mapping = merge_micro_clusters(summaries)
     return ranges, mapping, relabel(labelled, [DS, "micro_cluster"], mapping)
 
@@ -143,7 +143,7 @@ def file_outliers(rows: DataFrame) -> DataFrame:
     ``x``, ``y``)."""
     ranges = column_ranges(rows, ["file_id"], ["x", "y"])
     scaled = minmax_scale(rows, ["file_id"], ["x", "y"], ranges=ranges)
-    labelled, summaries = micro_clusters(scaled, ZSCORE_K, init="random", seed=SEED, group="file_id", id_col="line_id")
+    labelled, summaries = micro_clusters(scaled, ZSCORE_K, init="parallel", seed=SEED, group="file_id", id_col="line_id")
     mapping = merge_micro_clusters(summaries, group="file_id")
     clustered = relabel(labelled, ["file_id", "micro_cluster"], mapping)
     scored = score_zscores(clustered, ["file_id", "cluster"])
