@@ -6,26 +6,38 @@ linked, so the components are found on the graph of core cells:
 1. for every core position, the core weight within eps is counted per target
    cell (:func:`neighbour_weights` with the cell as tag); a positive count is
    an edge between two cells;
-2. connected components of the cell graph come from min-label propagation
-   with pointer jumping (each round also replaces a label by its label's
-   label), checkpointed per round; the graph has at most one node per cell,
-   a number bounded by the area, not by the points;
+2. connected components of the cell graph come from graph contraction: each
+   task joins the nodes that its own edges connect, nodes that lead no such
+   group leave the graph, and what connects the leaders is the next, smaller
+   graph; it has at most one node per cell to begin with, a number bounded by
+   the area, not by the points;
 3. a component is named by its smallest core point id; a border position
    takes the smallest name among the components of cores within eps.
 """
 
 from __future__ import annotations
 
+import itertools
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointsieve.functions.lookup import look_up
 from pointsieve.operators.density import CELL_DIVISOR, density_positions, position_roles
 from pointsieve.operators.neighbourhood import neighbour_weights
 from pointsieve.session import cut_lineage, join_on
 
 # Cell ids pack the two cell indices of non-negative scaled coordinates.
 CELL_STRIDE = 1 << 24
-MAX_ROUNDS = 10_000
+
+# The batch kernel ships to Python workers with its code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _cell_id(x: Column, y: Column) -> Column:
@@ -33,26 +45,81 @@ def _cell_id(x: Column, y: Column) -> Column:
     return F.floor(x / side) * F.lit(CELL_STRIDE) + F.floor(y / side)
 
 
+def _leaders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes that edges connect to a smaller one, and the smallest such node."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(places, 2)
+    lead = np.arange(len(nodes))
+    while len(a):
+        low = np.minimum(lead[a], lead[b])
+        np.minimum.at(lead, lead[a], low)
+        np.minimum.at(lead, lead[b], low)
+        while (lead[lead] != lead).any():
+            lead = lead[lead]
+        apart = lead[a] != lead[b]
+        a, b = a[apart], b[apart]
+    led = np.flatnonzero(lead != np.arange(len(nodes)))
+    return nodes[led], nodes[lead[led]]
+
+
+def _led_in_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the edges of a task by one from each node to its leader."""
+    node = lead = np.zeros(0, np.int64)
+    for batch in batches:
+        a, b = (batch.column(i).to_numpy() for i in (0, 1))
+        node, lead = _leaders(np.concatenate([node, a]), np.concatenate([lead, b]))
+    yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(lead)], ["node", "lead"])
+
+
+def connected_nodes(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node that edges (two long columns) connect to
+    others, but for the root of each component.
+
+    In each round every node names its leaders, one for each task that holds edges
+    of it.  One that leads nobody hangs itself below one of its leaders and is left
+    out; its other leaders are connected with that one instead.  Node numbers should
+    be random: then a fixed share of the nodes leaves in each round.
+    """
+    levels = []
+    graph = cut_lineage(edges.toDF("a", "b").where("a <> b"))
+    while not graph.isEmpty():
+        led = cut_lineage(graph.mapInArrow(_led_in_tasks, "node long, lead long"))
+        leading = led.select(F.col("lead").alias("node")).distinct().withColumn("leads", F.lit(True))
+        below = led.groupBy("node").agg(F.min("lead").alias("parent")).join(leading, "node", "left")
+        below = cut_lineage(below.select("node", "parent", F.col("leads").isNull().alias("leaves")))
+        levels.append(below.where("leaves").select("node", F.col("parent").alias("root")))
+        source = F.when(F.col("leaves"), F.col("parent")).otherwise(F.col("node"))
+        graph = led.join(below, "node").select(source.alias("a"), F.col("lead").alias("b")).where("a <> b").distinct()
+        graph = cut_lineage(graph)
+    if not levels:
+        return edges.toDF("node", "root").where("false")
+    found = levels.pop()
+    while levels:
+        # A parent may have left in a later round: its root is theirs.
+        later = found.select(F.col("node").alias("root"), F.col("root").alias("upper"))
+        own = look_up(levels.pop(), later, ["root"]).select("node", F.coalesce("upper", "root").alias("root"))
+        found = cut_lineage(found.unionByName(own))
+    return found
+
+
+def _node_numbers(nodes: DataFrame, keys: list[str]) -> Callable[[str], Column]:
+    """A random number for each node, as an expression of the column with its cell;
+    no two nodes share one."""
+    for seed in itertools.count():
+        number = partial(lambda seed, cell: F.xxhash64(F.lit(seed), *keys, cell), seed)
+        if nodes.groupBy(number("cell")).count().where("count > 1").isEmpty():
+            return number
+
+
 def cell_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """``(keys, cell, comp)``: the smallest cell id reachable from each cell."""
-    labels = cut_lineage(nodes.select(*keys, "cell", F.col("cell").alias("comp")))
-    both = edges.unionByName(edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    for _ in range(MAX_ROUNDS):
-        pushed = both.join(labels.withColumnRenamed("cell", "src"), [*keys, "src"]).select(
-            *keys, F.col("dst").alias("cell"), "comp"
-        )
-        known = labels.withColumn("old", F.col("comp")).unionByName(pushed.withColumn("old", F.lit(None).cast("long")))
-        stepped = known.groupBy(*keys, "cell").agg(F.min("comp").alias("comp"), F.max("old").alias("old"))
-        jumped = stepped.join(
-            stepped.select(*keys, F.col("cell").alias("comp"), F.col("comp").alias("comp2")), [*keys, "comp"], "left"
-        ).select(*keys, "cell", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"), "old")
-        jumped = cut_lineage(jumped)
-        changed = jumped.where(F.col("comp") != F.col("old"))
-        labels = jumped.drop("old")
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("component labels did not converge")
+    nodes = cut_lineage(nodes.select(*keys, "cell").distinct())
+    number = _node_numbers(nodes, keys)
+    roots = connected_nodes(edges.select(number("src"), number("dst")))
+    rooted = nodes.withColumn("node", number("cell")).join(roots, "node", "left")
+    rooted = cut_lineage(rooted.select(*keys, "cell", F.coalesce("root", "node").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("cell").alias("comp"))
+    return look_up(rooted, names, ["root"]).select(*keys, "cell", "comp")
 
 
 def density_labels(
@@ -75,7 +142,7 @@ def density_labels(
         .groupBy(*keys, "comp")
         .agg(F.min(id_col).alias("component"))
     )
-    cell_names = comps.join(names, [*keys, "comp"]).select(*keys, "cell", "component")
+    cell_names = look_up(comps, names, [*keys, "comp"]).select(*keys, "cell", "component")
     border = roles.where(~F.col("is_core") & F.col("core_weight").isNotNull())
     border_q = border.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy"), "eps")
     border_reach = neighbour_weights(border_q, cores, keys, tag="cell")
