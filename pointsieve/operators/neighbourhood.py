@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.session import bounded_broadcast, cut_lineage
@@ -160,7 +160,7 @@ def _quad_index(v: Column, level: int) -> Column:
     return F.floor(v * F.lit(float(2**level))).cast("long")
 
 
-def _quad_summaries(data: DataFrame, keys: list[str], level: int) -> DataFrame:
+def _quad_summaries(data: DataFrame, keys: list[str], level: int, *extra: Column) -> DataFrame:
     return (
         data.withColumns({"ci": _quad_index(F.col("x"), level), "cj": _quad_index(F.col("y"), level)})
         .groupBy(*keys, "ci", "cj")
@@ -170,6 +170,7 @@ def _quad_summaries(data: DataFrame, keys: list[str], level: int) -> DataFrame:
             F.max("x").alias("bx1"),
             F.min("y").alias("by0"),
             F.max("y").alias("by1"),
+            *extra,
         )
     )
 
@@ -248,3 +249,76 @@ def nearest_other(
         [*keys, "x", "y"],
         "left",
     )
+
+
+RANK_STEP = 2
+RANK_LEAF_ROWS = 8
+
+
+def rank_distances(
+    positions: DataFrame,
+    keys: list[str],
+    wanted: str,
+    leaf_rows: int = RANK_LEAF_ROWS,
+    max_level: int = NN_MAX_LEVEL,
+) -> DataFrame:
+    """The smallest radius around each position that holds ``wanted`` points of its
+    group, the position's own included: ``(*keys, x, y, w, distance)``.
+
+    ``positions`` are distinct, in the unit square, with a weight ``w`` each;
+    ``wanted`` names a column that is the same throughout a group.  Groups with
+    fewer points are left out.
+
+    Each position carries a short list down a quad-grid: cells with their nearest
+    and farthest distance, and points of cells with few.  The weights in order of
+    the farthest distances bound the radius from above, those in order of the
+    nearest from below.  What lies wholly within the lower bound is counted and
+    leaves the list, what lies beyond the upper one is dropped, and the cells
+    between are split.  So the list holds what the circle cuts, however many points
+    lie inside it.
+    """
+    data = cut_lineage(positions.select(*keys, "x", "y", "w"))
+    query = [*keys, "qx", "qy"]
+    enough = positions.groupBy(*keys).agg(F.sum("w").alias("total"), F.first(wanted).alias("need"))
+    enough = enough.where((F.col("total") >= F.col("need")) & (F.col("need") > 0)).select(*keys, "need")
+    first = _quad_summaries(data, keys, 0).select(*keys, "ci", "cj").join(enough, keys)
+    frontier = data.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy")).join(bounded_broadcast(first), keys)
+    columns = [*query, "need", "near", "far", "w"]
+    points = None
+    found = []
+    by_query = Window.partitionBy(*query)
+    for level in range(0, max_level + RANK_STEP, RANK_STEP):
+        cells = bounded_broadcast(_quad_summaries(data, keys, level, F.sum("w").alias("w")))
+        cut = frontier.join(cells, [*keys, "ci", "cj"])
+        near = [F.greatest(F.col(f"b{a}0") - F.col(f"q{a}"), F.lit(0.0), F.col(f"q{a}") - F.col(f"b{a}1")) for a in "xy"]
+        far = [F.greatest(F.abs(F.col(f"q{a}") - F.col(f"b{a}0")), F.abs(F.col(f"q{a}") - F.col(f"b{a}1"))) for a in "xy"]
+        cut = cut.withColumns({n: F.sqrt(a * a + b * b) for n, (a, b) in {"near": near, "far": far}.items()})
+        small = F.lit(level >= max_level) | (F.col("rows") <= leaf_rows)
+        members = data.withColumns({"ci": _quad_index(F.col("x"), level), "cj": _quad_index(F.col("y"), level)})
+        distance = _dist(F.col("qx"), F.col("qy"), F.col("x"), F.col("y"))
+        near_points = cut.where(small).drop("w").join(members, [*keys, "ci", "cj"]).withColumns({"near": distance, "far": distance})
+        place = [F.lit(None).cast("long").alias(n) for n in ("ci", "cj")]
+        listed = cut.where(~small).select(*columns, "ci", "cj").unionByName(near_points.select(*columns, *place))
+        if points is not None:
+            listed = listed.unionByName(points.select(*columns, *place))
+        for bound, edge in (("high", "far"), ("low", "near")):
+            within = F.sum("w").over(by_query.orderBy(edge).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+            listed = listed.withColumn("within", within)
+            listed = listed.withColumn(bound, F.min(F.when(F.col("within") >= F.col("need"), F.col(edge))).over(by_query))
+        inside = F.col("far") < F.col("low")
+        listed = listed.withColumn("need", F.col("need") - F.sum(F.when(inside, F.col("w")).otherwise(0)).over(by_query))
+        listed = cut_lineage(listed.where(~inside & (F.col("near") <= F.col("high"))).drop("within"))
+        known = F.col("low") == F.col("high")
+        found.append(listed.where(known).groupBy(*query).agg(F.first("high").alias("distance")))
+        listed = listed.where(~known)
+        if listed.isEmpty():
+            break
+        points = listed.where(F.col("ci").isNull())
+        steps = F.sequence(F.lit(0), F.lit((1 << RANK_STEP) - 1))
+        split = listed.where(F.col("ci").isNotNull()).select(*query, "need", "ci", "cj")
+        split = split.withColumn("a", F.explode(steps)).withColumn("b", F.explode(steps))
+        frontier = split.select(
+            *query, "need", *[(F.col(c) * (1 << RANK_STEP) + F.col(s)).alias(c) for c, s in (("ci", "a"), ("cj", "b"))]
+        )
+    distances = reduce(DataFrame.unionByName, found)
+    return distances.withColumnsRenamed({"qx": "x", "qy": "y"}).join(data, [*keys, "x", "y"]).select(*keys, "x", "y", "w", "distance")

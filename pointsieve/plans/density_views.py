@@ -15,7 +15,7 @@ from pointsieve.operators.clustering import cluster_ordinals
 from pointsieve.operators.components import density_labels
 from pointsieve.functions.numbering import expand_weighted, number_weighted
 from pointsieve.operators.density import density_roles, weighted_positions, radius_counts as count_within
-from pointsieve.operators.neighbourhood import nearest_other
+from pointsieve.operators.neighbourhood import nearest_other, rank_distances
 from pointsieve.session import bounded_broadcast, cut_lineage
 from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
@@ -221,26 +221,43 @@ def density_component_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def k_distance_curve(spark: SparkSession, base: str) -> DataFrame:
-    """Sorted distances from each point to its nearest other point in its
+def _sorted_curve(weighted: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Distances of weighted positions, ascending and numbered 1..n per dataset, one
+    row per point.  Positions are numbered with a distributed weighted rank, and
+    repeated ones are expanded to their points in bounded chunks."""
+    rows = expand_weighted(number_weighted(weighted, [DS], ["distance", "x", "y"], "w"), "w", "start")
+    return rows.select(DS, *extra, F.col("position").cast("long").alias("position"), "distance")
+
+
+def k_distance_curve(spark: SparkSession, base: str, rank: int = 1) -> DataFrame:
+    """Sorted distances from each point to its ``rank``-th nearest other point in its
     dataset, numbered 1..n per dataset: the curve used to choose eps.
 
-    Points sharing a position are each other's nearest neighbours (distance
-    0); other positions get an exact nearest-neighbour search.  Positions are
-    numbered with a distributed weighted rank, and repeated positions are
-    expanded back to one row per point in bounded chunks.
+    Other points at the same position count, each at distance 0.  Datasets with
+    too few points are left out.
     """
     pts = scaled_point_table(spark, base)
     pos = cut_lineage(weighted_positions(pts, [DS], "x_scaled", "y_scaled"))
+    if rank > 1:
+        return _sorted_curve(rank_distances(pos.withColumn("wanted", F.lit(rank + 1)), [DS], "wanted"))
     nearest = nearest_other(pos.where(F.col("w") == 1), pos, [DS])
     repeated = pos.where(F.col("w") > 1).select(DS, "x", "y", "w", F.lit(0.0).alias("distance"))
     unique = nearest.where(F.col("distance").isNotNull()).select(
         DS, "x", "y", F.lit(1).cast("long").alias("w"), "distance"
     )
-    weighted = repeated.unionByName(unique)
-    numbered = number_weighted(weighted, [DS], ["distance", "x", "y"], "w")
-    rows = expand_weighted(numbered, "w", "start")
-    return rows.select(DS, F.col("position").cast("long").alias("position"), "distance")
+    return _sorted_curve(repeated.unionByName(unique))
+
+
+def core_distance_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted radii at which each point becomes a core point under its dataset's own
+    ``min_samples``: the share of the curve below a radius is the share of core
+    points that this radius gives."""
+    pts = scaled_point_table(spark, base)
+    conf = settings_for(pts.select(DS).distinct(), read_table(spark, base, "detector_params"), "dbscan")
+    conf = bounded_broadcast(conf.select(DS, F.col("min_samples").cast("int").alias("min_samples")))
+    pos = weighted_positions(pts, [DS], "x_scaled", "y_scaled").join(conf, DS)
+    found = rank_distances(cut_lineage(pos), [DS], "min_samples").join(conf, DS)
+    return _sorted_curve(found, ["min_samples"]).select(DS, "min_samples", "position", "distance")
 
 
 def cluster_density_labels(spark: SparkSession, base: str) -> DataFrame:
