@@ -99,22 +99,25 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
                 bounds = pa.array(np.cumsum([0, *counts]).astype(np.int32))
                 lists = [pa.ListArray.from_arrays(bounds, links[n].combine_chunks()) for n in LINKS]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], [*others, *made])
+                pa.default_memory_pool().release_unused()
 
     ids, flags = F.array().cast("array<int>"), F.array().cast("array<boolean>")
     schema = docs.select(*given, F.lit(0).cast("long").alias("__row"), *[(ids if "link" in n else flags).alias(n) for n in LINKS]).schema
     return written(rows.mapInArrow(link, schema), "token-links")
 
 
-def _flat_links(part: pa.RecordBatch) -> pa.Table:
-    """The links of a slice of rows, with the place of their row in it."""
-    lists = {n: part.column(n) for n in LINKS}
-    return pa.table({"row": pc.list_parent_indices(lists["a_link"]), **{n: pc.list_flatten(c) for n, c in lists.items()}})
-
-
 def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
+    """Slices of the rows, each with a table of its links (of the lists that the
+    batches hold) and of the place of their row in the slice."""
+    # Workers are used again: what they know for encoding only takes room now.
+    coder.cache_clear()
+    piece_model.cache_clear()
     for batch in batches:
+        lists = [n for n in LINKS if n in batch.schema.names]
         for part in row_slices(batch, pc.list_value_length(batch.column("a_link")), BLOCK_LINKS):
-            yield part, _flat_links(part)
+            flat = {n: pc.list_flatten(part.column(n)) for n in lists}
+            yield part, pa.table({"row": pc.list_parent_indices(part.column("a_link")), **flat})
+            pa.default_memory_pool().release_unused()
 
 
 def _grouped(values: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
@@ -163,7 +166,7 @@ def count_pairs(links: DataFrame) -> DataFrame:
             counts = found.group_by(["a_link", "b_link"], use_threads=False).aggregate([([], "count_all")])
             yield from counts.rename_columns(["a_link", "b_link", "n"]).to_batches()
 
-    partial = links.select(*LINKS).mapInArrow(count, "a_link int, b_link int, n long")
+    partial = links.select("a_link", "b_link").mapInArrow(count, "a_link int, b_link int, n long")
     pairs = written(partial.groupBy("a_link", "b_link").agg(F.sum("n").alias("n")), "token-pairs")
     most = pairs.groupBy("b_link").agg(F.max("n").alias("most"))
     return written(pairs.join(most, "b_link").select("a_link", "b_link", "n", (F.col("n") == F.col("most")).alias("best")), "token-pair-counts")
@@ -204,7 +207,7 @@ def score_links(links: DataFrame, pairs: DataFrame) -> DataFrame:
     long, int_ = pa.int64(), pa.int32()
     names = ["__row", "a_link", "b_link", "links", "n_best", "count_sum"]
     schema = pa.schema(list(zip(names, [long, int_, int_, long, long, long])))
-    partial = links.select("__row", *LINKS).mapInArrow(
+    partial = links.select("__row", "a_link", "b_link").mapInArrow(
         score, "__row long, a_link int, b_link int, links long, n_best long, count_sum long"
     )
     joined = partial.join(pairs, ["a_link", "b_link"], "left")
