@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointsieve.functions.lookup import look_up
 from pointsieve.llm.storage import numbered, written
 from pointsieve.llm.text_blocks import blocks, grams, mixed, word_prints
 from pointsieve.operators.components import cell_components
@@ -37,7 +38,7 @@ CLASSES = 16
 # offers its frequent shingles singly, as partners of such sets must.
 SMALL = -(-((CLASSES + 1) * 100 // ALIKE + 1) * 100 // ALIKE) + 1
 # A shingle is frequent when it occurs about once in so many documents.
-FREQUENT_PER = 1000
+FREQUENT_PER = 4000
 BITMAP_BITS = 1024
 LIMIT = 1 - ALIKE / 100 + 1e-9
 GROUP_BYTES = 64 << 20
@@ -59,15 +60,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Signatures of a set, of which sets that are alike share at least one."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Signatures of a set, of which sets that are alike share at least one, and
+    whether they are all rare shingles."""
     at = np.searchsorted(frequent, shingles)
     common = np.append(frequent, np.uint64(0))[at] == shingles
     ordered = np.concatenate([shingles[~common], shingles[common]])
     n, rare = len(shingles), len(shingles) - int(common.sum())
     prefix = n + (-n * ALIKE // 100) + 1
     if prefix <= rare:
-        return ordered[:prefix]
+        return ordered[:prefix], True
     often = ordered[rare : prefix + CLASSES]
     found = [ordered[:rare]]
     if n <= SMALL:
@@ -77,7 +79,19 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         own = often[kind == c]
         a, b = np.triu_indices(len(own), 1)
         found.append(mixed(own[a] * np.uint64(3) + mixed(own[b])))
-    return np.concatenate(found)
+    return np.concatenate(found), False
+
+
+def least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many signatures two sets of these sizes share at least if they are alike
+    and all their signatures are rare shingles.
+
+    Alike sets have at least ALIKE / (100 + ALIKE) of their sizes in common, and what
+    only one of them has can push no more common shingles out of a prefix.  Two less,
+    as shortened signatures may fall together.
+    """
+    common = -(-(a + b) * ALIKE // (100 + ALIKE))
+    return np.maximum(common + (-np.maximum(a, b) * ALIKE // 100) - 1, 1)
 
 
 def parity_bitmap(shingles: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
@@ -117,11 +131,17 @@ def frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
     return np.sort(often.column(0).to_numpy().view(np.uint64))
 
 
+def _short(prints: np.ndarray, groups: int) -> np.ndarray:
+    """Signatures as their group and half of their bits.  Two that fall together
+    only bring sets to compare that aren't alike."""
+    return prints % np.uint64(groups) << np.uint64(32) | prints >> np.uint64(32)
+
+
 def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
     """One table of three kinds of rows: documents (with ``set``), signatures for
     the owner ``group`` and members that share a signature within a block."""
     kinds = {
-        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "set": pa.int64(), "bits": pa.list_(pa.int64()),
+        "key": pa.int64(), "tie": pa.int64(), "size": pa.int64(), "rare": pa.bool_(), "set": pa.int64(), "bits": pa.list_(pa.int64()),
         "wide": pa.list_(pa.int64()), "group": pa.int32(),
         "prints": pa.binary(), "sets": pa.binary(), "signature": pa.int64(), "member": pa.int64(),
     }
@@ -139,13 +159,13 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                 names = np.array([int(mixed(mixed(s).sum(keepdims=True))[0]) if len(s) else 0 for s in found], np.uint64)
                 keys, ties = (batch.column(c).slice(first, end - first) for c in (0, 1))
                 bitmaps = {"bits": [parity_bitmap(s) for s in found], "wide": [wide_bitmap(s) for s in found]}
-                yield batch_of(len(found), key=keys, tie=ties, size=sizes, set=names.view(np.int64), **bitmaps)
-                _, distinct = np.unique(names, return_index=True)
-                distinct = distinct[sizes[distinct] > 0]
-                offered = [signatures(found[i], shared.value) for i in distinct]
-                if not offered:
+                _, distinct, which = np.unique(names, return_index=True, return_inverse=True)
+                offered, rare = zip(*(signatures(found[i], shared.value) for i in distinct))
+                rare = np.array(rare)[which]
+                yield batch_of(len(found), key=keys, tie=ties, size=sizes, rare=rare, set=names.view(np.int64), **bitmaps)
+                if not sizes.any():
                     continue
-                prints = np.concatenate(offered)
+                prints = _short(np.concatenate(offered), groups)
                 sets = np.repeat(names[distinct].view(np.int64), [len(o) for o in offered])
                 order = np.lexsort((sets, prints))
                 prints, sets = prints[order], sets[order]
@@ -157,17 +177,16 @@ def _indexed(rows: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
                     kept = np.flatnonzero(several)
                     yield batch_of(len(kept), signature=prints[kept].view(np.int64), member=sets[kept])
                 prints, sets = prints[heads], sets[heads]
-                group = (prints % np.uint64(groups)).astype(np.int32)
-                order = np.argsort(group, kind="stable")
-                prints, sets, group = prints[order], sets[order], group[order]
+                group = (prints >> np.uint64(32)).astype(np.int32)
+                codes = prints.astype(np.uint32)
                 borders = np.flatnonzero(np.diff(group, prepend=-1))
                 cuts = [slice(a, b) for a, b in zip(borders, [*borders[1:], len(group)])]
                 yield batch_of(
-                    len(cuts), group=group[borders], prints=[prints[c].tobytes() for c in cuts], sets=[sets[c].tobytes() for c in cuts]
+                    len(cuts), group=group[borders], prints=[codes[c].tobytes() for c in cuts], sets=[sets[c].tobytes() for c in cuts]
                 )
 
     schema = (
-        "key long, tie long, size long, set long, bits array<bigint>, wide array<bigint>, group int, prints binary, sets binary, "
+        "key long, tie long, size long, rare boolean, set long, bits array<bigint>, wide array<bigint>, group int, prints binary, sets binary, "
         "signature long, member long"
     )
     return rows.select("__key", "__tie", "__text").mapInArrow(index, schema)
@@ -177,7 +196,8 @@ def _meetings(messages: DataFrame) -> DataFrame:
     """Sets of different blocks that share a signature."""
 
     def meet(group: pa.Table) -> pa.Table:
-        prints = np.concatenate([np.frombuffer(v, np.uint64) for v in group.column("prints").to_pylist()])
+        own = np.uint64(group.column("group")[0].as_py()) << np.uint64(32)
+        prints = np.concatenate([np.frombuffer(v, np.uint32) for v in group.column("prints").to_pylist()]) | own
         sets = np.concatenate([np.frombuffer(v, np.int64) for v in group.column("sets").to_pylist()])
         order = np.lexsort((sets, prints))
         prints, sets = prints[order], sets[order]
@@ -283,7 +303,7 @@ def _torn_members(members: DataFrame, compared: DataFrame, components: DataFrame
     torn = rows.groupBy("signature").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count("*").alias("n")).where("low < high")
     rows = rows.join(torn.select("signature", "n"), "signature")
     rows = rows.join(compared.select("member", "hub", "least", "most"), ["member", "hub"])
-    return rows.join(nodes.select(F.col("set").alias("member"), "size", "bits"), "member")
+    return rows.join(nodes.select(F.col("set").alias("member"), "size", "rare", "bits"), "member")
 
 
 def _open_pairs(torn: DataFrame, groups: int) -> DataFrame:
@@ -291,24 +311,25 @@ def _open_pairs(torn: DataFrame, groups: int) -> DataFrame:
     to their representative, sizes and bitmaps tell.
 
     Members of a signature are dealt to blocks of about BLOCK, and each pair of
-    blocks meets in a task of its own, which hands on only the pairs left open.
+    blocks meets in a task of its own, which hands on only the pairs left open.  A pair
+    must be left open by as many signatures as alike sets of its sizes share.
     """
     blocks_of = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("member"), blocks_of)
     dealt = torn.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1)))
     meeting = F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other"))
     dealt = dealt.select(
-        F.pmod(meeting, F.lit(groups)).alias("group"), meeting.alias("meeting"), "member", "comp", "least", "most", "size", "bits",
+        F.pmod(meeting, F.lit(groups)).alias("group"), meeting.alias("meeting"), "member", "comp", "least", "most", "size", "rare", "bits",
         "own", (F.col("own") == F.col("other")).alias("alone"),
     )
 
     def meet(group: pa.Table) -> pa.Table:
-        columns = {n: group.column(n).to_numpy() for n in ("meeting", "member", "comp", "least", "most", "size", "own", "alone")}
+        columns = {n: group.column(n).to_numpy() for n in ("meeting", "member", "comp", "least", "most", "size", "rare", "own", "alone")}
         order = np.lexsort((columns["member"], columns["meeting"]))
         columns = {n: c[order] for n, c in columns.items()}
         bits = group.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(order), -1)[order]
-        meeting, member, comp, least, most, size, block, alone = columns.values()
-        found = [np.zeros((0, 2), np.int64)]
+        meeting, member, comp, least, most, size, rare, block, alone = columns.values()
+        found = [np.zeros((0, 3), np.int64)]
         at, step = np.arange(len(order)), 0
         while len(at):  # each row with the one ``step`` places further on in its meeting
             step += 1
@@ -320,11 +341,15 @@ def _open_pairs(torn: DataFrame, groups: int) -> DataFrame:
             a, b = a[fits], b[fits]
             apart = np.maximum(np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64), np.abs(size[a] - size[b]))
             close = 2 * apart <= LIMIT * (size[a] + size[b] + apart)
-            found.append(np.stack([member[b[close]], member[a[close]]], 1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["member", "hub"])
+            a, b = a[close], b[close]
+            shared = np.where(rare[a] & rare[b], least_shared(size[a], size[b]), 1)
+            found.append(np.stack([np.maximum(member[a], member[b]), np.minimum(member[a], member[b]), shared], 1))
+        pairs, counts = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        return pa.table([*map(pa.array, np.ascontiguousarray(pairs.T)), pa.array(counts)], ["member", "hub", "shared", "n"])
 
-    return dealt.groupBy("group").applyInArrow(meet, "member long, hub long").distinct()
+    pairs = dealt.groupBy("group").applyInArrow(meet, "member long, hub long, shared long, n long")
+    pairs = pairs.groupBy("member", "hub").agg(F.sum("n").alias("n"), F.max("shared").alias("shared"))
+    return pairs.where("n >= shared").select("member", "hub")
 
 
 def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -344,12 +369,12 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     total = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("__text")).alias("size")).first()
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total["size"] or 0) // GROUP_BYTES)
     index = written(_indexed(rows, frequent_shingles(rows, total["n"]), groups), "index")
-    documents = index.where("size is not null").select("key", "tie", "size", "set", "bits", "wide")
+    documents = index.where("size is not null").select("key", "tie", "size", "rare", "set", "bits", "wide")
     local = index.where("signature is not null").select("signature", "member")
     meetings = _meetings(index.where("group is not null").select("group", "prints", "sets"))
     members = written(meetings.unionByName(local).distinct(), "members")
 
-    first = F.min(F.struct("key", "tie", "size", "bits", "wide"))
+    first = F.min(F.struct("key", "tie", "size", "rare", "bits", "wide"))
     involved = members.select(F.col("member").alias("set")).distinct()
     nodes = documents.groupBy("set").agg(first.alias("first")).join(involved, "set", "left_semi").select("set", "first.*")
     nodes = written(nodes, "nodes")
@@ -363,7 +388,7 @@ def group_similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         components = _components(compared.unionByName(rest), nodes)
 
     leads = components.join(nodes, "set").groupBy("comp").agg(F.min(F.struct("key", "tie")).alias("lead"))
-    names = written(components.join(leads, "comp").select("set", "lead"), "names")
+    names = written(look_up(components, leads, ["comp"]).select("set", "lead"), "names")
     # Equal sets without a similar one are groups too.
     same = documents.where("size > 0").groupBy("set").agg(F.min(F.struct("key", "tie")).alias("own"), F.count("*").alias("n")).where("n > 1")
     names = same.join(names, "set", "full").select("set", F.coalesce("lead", "own").alias("lead"))
