@@ -35,6 +35,8 @@ from pointsieve.session import cut_lineage, join_on
 
 # Cell ids pack the two cell indices of non-negative scaled coordinates.
 CELL_STRIDE = 1 << 24
+# Edges that one task joins, 16 bytes each.
+TASK_EDGES = 1 << 20
 
 # The batch kernel ships to Python workers with its code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,8 +84,9 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
     """
     levels = []
     graph = cut_lineage(edges.toDF("a", "b").where("a <> b"))
-    while not graph.isEmpty():
-        led = cut_lineage(graph.mapInArrow(_led_in_tasks, "node long, lead long"))
+    while left := graph.count():
+        # The fewer tasks share the edges, the more each of them settles.
+        led = cut_lineage(graph.coalesce(-(-left // TASK_EDGES)).mapInArrow(_led_in_tasks, "node long, lead long"))
         leading = led.select(F.col("lead").alias("node")).distinct().withColumn("leads", F.lit(True))
         below = led.groupBy("node").agg(F.min("lead").alias("parent")).join(leading, "node", "left")
         below = cut_lineage(below.select("node", "parent", F.col("leads").isNull().alias("leaves")))
@@ -119,7 +122,7 @@ def cell_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> Data
     rooted = nodes.withColumn("node", number("cell")).join(roots, "node", "left")
     rooted = cut_lineage(rooted.select(*keys, "cell", F.coalesce("root", "node").alias("root")))
     names = rooted.groupBy("root").agg(F.min("cell").alias("comp"))
-    return look_up(rooted, names, ["root"]).select(*keys, "cell", "comp")
+    return cut_lineage(look_up(rooted, names, ["root"]).select(*keys, "cell", "comp"))
 
 
 def density_labels(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointsieve.functions import lookup
+from pointsieve.operators import components
 from pointsieve.operators.components import cell_components
 
 
@@ -37,8 +38,11 @@ def graphs() -> dict[str, list[tuple]]:
     }
 
 
+@pytest.mark.parametrize("size", [100, 1 << 20], ids=["many tasks", "one task"])
 @pytest.mark.parametrize("name", graphs())
-def test_components_equal_union_find(spark, name):
+def test_components_equal_union_find(spark, monkeypatch, name, size):
+    monkeypatch.setattr(components, "TASK_EDGES", size)
+    monkeypatch.setattr(lookup, "FEW", 5)
     edges = graphs()[name]
     nodes = {(g, c) for g, a, b in edges for c in (a, b)} | {(2, 5000), (3, 7)}
     rows = spark.createDataFrame(edges, "g long, src long, dst long").repartition(7)
@@ -47,9 +51,10 @@ def test_components_equal_union_find(spark, name):
     assert {(r["g"], r["cell"]): r["comp"] for r in found} == plain_components(edges, nodes)
 
 
-@pytest.mark.parametrize("heavy", [3, 10_000])
+@pytest.mark.parametrize("heavy", [1, 1000])
 def test_lookup_keeps_every_row(spark, monkeypatch, heavy):
     monkeypatch.setattr(lookup, "HEAVY", heavy)
+    monkeypatch.setattr(lookup, "FEW", 5)
     rows = spark.range(3000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id") % 3).when(F.col("id") > 9, F.col("id")))
     table = spark.createDataFrame([(1, "often"), (30, "once"), (4000, "never")], "k long, name string")
     found = {r["id"]: r["name"] for r in lookup.look_up(rows, table, ["k"]).collect()}
