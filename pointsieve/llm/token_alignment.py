@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from pointsieve.llm.prefix_coding import coder, id_lists, spelt
 from pointsieve.llm.storage import written
-from pointsieve.llm.text_blocks import row_slices
+from pointsieve.llm.text_blocks import binary_column, flat_bytes, row_slices
 
 # Pairs of tokens that hold at least one in so many links are sent to every worker;
 # there can't be more of them than this.
 FREQUENT = 100_000
-LINKS = ["a_link", "b_link", "a_ends", "b_ends"]
+KINDS = {"a_link": np.int32, "b_link": np.int32, "a_ends": np.bool_, "b_ends": np.bool_}
+LINKS = list(KINDS)
 # Bytes of text and links that are worked on at once.
 BLOCK_BYTES = 1 << 19
 BLOCK_LINKS = 1 << 19
@@ -70,9 +71,9 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
     by the sentencepiece model ``pieces`` (b), which adds that space itself, and
     links the tokens.
 
-    Adds ``__row``, a number for the row, and four lists with one entry for each link:
-    ``a_link`` and ``b_link`` (ids), ``a_ends`` and ``b_ends`` (whether the token ends
-    there).  The lists are empty for null and empty texts and where one tokenizer
+    Adds ``__row``, a number for the row, and four binary values with one entry for each
+    link: ``a_link`` and ``b_link`` (ids of 32 bits), ``a_ends`` and ``b_ends`` (a byte that
+    tells whether the token ends there).  They are empty for null and empty texts and where one tokenizer
     doesn't reproduce the text, as when the model normalises characters.  Other
     columns stay, but given columns of these names are replaced.  The result is a
     written table.
@@ -96,27 +97,26 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
                 a_ids, b_ids = (pc.if_else(same, ids, none) for ids in (a_ids, b_ids))
                 links = links_of(a_ids, b_ids, a_tokens, b_tokens)
                 counts = np.bincount(links["row"].to_numpy(), minlength=len(texts))
-                bounds = pa.array(np.cumsum([0, *counts]).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(bounds, links[n].combine_chunks()) for n in LINKS]
+                bounds = np.cumsum([0, *counts])
+                lists = [binary_column(links[n].to_numpy(), bounds) for n in LINKS]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], [*others, *made])
                 pa.default_memory_pool().release_unused()
 
-    ids, flags = F.array().cast("array<int>"), F.array().cast("array<boolean>")
-    schema = docs.select(*given, F.lit(0).cast("long").alias("__row"), *[(ids if "link" in n else flags).alias(n) for n in LINKS]).schema
+    schema = docs.select(*given, F.lit(0).cast("long").alias("__row"), *[F.lit(b"").alias(n) for n in LINKS]).schema
     return written(rows.mapInArrow(link, schema), "token-links")
 
 
 def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
-    """Slices of the rows, each with a table of its links (of the lists that the
-    batches hold) and of the place of their row in the slice."""
+    """Slices of the rows, each with a table of its links (as far as the
+    batches hold them) and of the place of their row in the slice."""
     # Workers are used again: what they know for encoding only takes room now.
     coder.cache_clear()
     piece_model.cache_clear()
     for batch in batches:
-        lists = [n for n in LINKS if n in batch.schema.names]
-        for part in row_slices(batch, pc.list_value_length(batch.column("a_link")), BLOCK_LINKS):
-            flat = {n: pc.list_flatten(part.column(n)) for n in lists}
-            yield part, pa.table({"row": pc.list_parent_indices(part.column("a_link")), **flat})
+        for part in row_slices(batch, pc.binary_length(batch.column("a_link")), 4 * BLOCK_LINKS):
+            lengths = pc.binary_length(part.column("a_link")).to_numpy() // 4
+            flat = {n: flat_bytes(part.column(n))[0].view(KINDS[n]) for n in LINKS if n in batch.schema.names}
+            yield part, pa.table({"row": np.repeat(np.arange(len(lengths)), lengths), **flat})
             pa.default_memory_pool().release_unused()
 
 
