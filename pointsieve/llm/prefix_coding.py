@@ -88,9 +88,11 @@ class PrefixTable:
 
 
 class PrefixCoder:
-    """Encodes and decodes by a file of token ranks (tiktoken format)."""
+    """Encodes and decodes by a file of token ranks (tiktoken format), remembering up
+    to ``limit`` pieces and as many pairs of tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = KNOWN):
+        self.limit = limit
         with open(path, "rb") as file:
             pairs = [line.split() for line in file if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -138,7 +140,7 @@ class PrefixCoder:
         """Whether merging the bytes of two tokens gives these two again."""
         found = self.pairs.get((left, right))
         if found is None:
-            if len(self.pairs) >= KNOWN:
+            if len(self.pairs) >= self.limit:
                 self.pairs.clear()
             found = self.pairs[left, right] = self._stay_apart(left, right, len(self.tokens) + max(left, right))
         return found
@@ -181,7 +183,7 @@ class PrefixCoder:
         ids = array("i", [self.ranks[data]]) if data in self.ranks else PrefixTable(self, data).ids()
         found = ids.tobytes()
         if len(piece) <= KNOWN_LENGTH:
-            if len(self.known) >= KNOWN:
+            if len(self.known) >= self.limit:
                 self.known.clear()
             self.known[piece] = found
         return found
@@ -216,9 +218,9 @@ class PrefixCoder:
 
 
 @lru_cache(maxsize=2)
-def coder(path: str) -> PrefixCoder:
+def coder(path: str, limit: int = KNOWN) -> PrefixCoder:
     """The coder of a rank file, loaded once in each worker process."""
-    return PrefixCoder(path)
+    return PrefixCoder(path, limit)
 
 
 def id_lists(found: list) -> pa.Array:

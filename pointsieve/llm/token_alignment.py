@@ -33,8 +33,10 @@ FREQUENT = 100_000
 KINDS = {"a_link": np.int32, "b_link": np.int32, "a_ends": np.bool_, "b_ends": np.bool_}
 LINKS = list(KINDS)
 # Bytes of text and links that are worked on at once.
-BLOCK_BYTES = 1 << 19
-BLOCK_LINKS = 1 << 19
+BLOCK_BYTES = 1 << 18
+BLOCK_LINKS = 1 << 17
+# Pieces that the encoder remembers, beside the other model and the links.
+KNOWN = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -85,11 +87,12 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, b_tokens = piece_model(pieces)
-        a_tokens = coder(ranks).table
+        encoder = coder(ranks, KNOWN)
+        a_tokens = encoder.table
         for batch in batches:
             for part in row_slices(batch, pc.binary_length(batch.column(len(others) + 1)), BLOCK_BYTES):
                 texts = part.column(len(others) + 1).to_pylist()
-                a_ids = id_lists([coder(ranks).encode(f" {t}") if t else [] for t in texts])
+                a_ids = id_lists([encoder.encode(f" {t}") if t else [] for t in texts])
                 b_ids = id_lists(model.encode(texts, num_threads=1))
                 whole = pa.array([f" {t}".encode() if t else b"" for t in texts], pa.binary())
                 same = pc.and_(pc.equal(spelt(a_ids, a_tokens), whole), pc.equal(spelt(b_ids, b_tokens), whole))
