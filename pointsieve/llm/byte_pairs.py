@@ -154,6 +154,8 @@ class BytePairCodec:
             self.known, self.known_starts, self.known_lengths = (
                 a[:kept] for a in (self.known, self.known_starts, self.known_lengths)
             )
+            # Their ids came last too.
+            self.known_ids = self.known_ids[: int((self.known_starts + self.known_lengths).max(initial=0))]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return ids, before[np.searchsorted(starts, offsets)]
 
