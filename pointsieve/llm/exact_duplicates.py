@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.llm.storage import numbered, written
@@ -126,9 +126,9 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     owners = 1 << max(6, (docs.count() // OWNER_PRINTS).bit_length())
     marked = written(_marked(docs, text, owners), "marked")
     answers = written(_answers(marked, owners), "repeated")
-    suspects = marked.join(answers, ["__block", "__owner"]).where(
-        F.expr("getbit(__bits[cast(__slot div 64 as int)], cast(__slot % 64 as int)) = 1")
-    )
+    repeated = F.expr("coalesce(getbit(__bits[cast(__slot div 64 as int)], cast(__slot % 64 as int)) = 1, false)")
+    answered = marked.join(answers, ["__block", "__owner"], "left")
+    suspects = answered.where(repeated)
     plain = F.translate(F.coalesce(F.col(text), F.lit("")), SPACES.decode(), "")
     best = F.min(F.struct((-F.col("__length")).alias("length"), F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("doc_id"), "__row"))
     groups = suspects.groupBy("__sha256").agg(
@@ -138,12 +138,17 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         F.raise_error(F.lit("different texts have the same SHA-256")).cast("bigint")
     )
     groups = written(groups.select("__sha256", "best", equal.alias("size")).where("size > 1"), "groups")
-    rows = marked.join(groups, "__sha256", "left")
     single = F.col("size").isNull()
-    return rows.select(
-        *[F.col(c).alias(name) for name, c in names.items()],
-        F.when(single, F.col(doc_id)).otherwise(F.col("best.doc_id")).alias("keep_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-        (single | (F.col("best.__row") == F.col("__row"))).alias("kept"),
-        F.col("__sha256").alias("text_sha256"),
-    )
+    found = {
+        "keep_id": F.when(single, F.col(doc_id)).otherwise(F.col("best.doc_id")),
+        "group_size": F.coalesce("size", F.lit(1)),
+        "kept": single | (F.col("best.__row") == F.col("__row")),
+    }
+    alone = {"keep_id": F.col(doc_id), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+
+    def described(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
+        own = [F.col(c).alias(name) for name, c in names.items()]
+        return rows.select(*own, *[c.alias(name) for name, c in added.items()], F.col("__sha256").alias("text_sha256"))
+
+    # Texts whose fingerprint occurs once stay where they are.
+    return described(answered.where(~repeated), alone).unionByName(described(suspects.join(groups, "__sha256", "left"), found))
