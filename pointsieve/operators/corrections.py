@@ -67,7 +67,7 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         F.when(newer & upsert, F.col("c_y")).when(newer, F.col("y")).otherwise(F.col("y")).alias("y"),
         F.when(newer, F.col("c_at")).otherwise(F.col("last_corrected_at")).alias("last_corrected_at"),
         F.when(newer, F.col("c_id")).otherwise(F.col("last_correction_id")).alias("last_correction_id"),
-        F.when(newer, F.col("c_op") == "delete").otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"),
+        F.when(newer, F.col("c_op").eqNullSafe("delete")).otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"),
     )
 
 
