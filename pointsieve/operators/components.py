@@ -3,15 +3,16 @@
 Core points of one cell of side eps / 1.5 (diameter below eps) are always
 linked, so the components are found on the graph of core cells:
 
-1. for every core position, the core weight within eps is counted per target
-   cell (:func:`neighbour_weights` with the cell as tag); a positive count is
-   an edge between two cells;
+1. up to four core points of each cell, one from each quarter, are measured
+   against those of the cells around it; a pair within eps is an edge;
 2. connected components of the cell graph come from graph contraction: each
    task joins the nodes that its own edges connect, nodes that lead no such
    group leave the graph, and what connects the leaders is the next, smaller
    graph; it has at most one node per cell to begin with, a number bounded by
    the area, not by the points;
-3. a component is named by its smallest core point id; a border position
+3. only cells that are still apart, though near each other, are searched for a
+   pair of core points within eps (:func:`neighbour_weights`);
+4. a component is named by its smallest core point id; a border position
    takes the smallest name among the components of cores within eps.
 """
 
@@ -29,9 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.lookup import look_up
-from pointsieve.operators.density import CELL_DIVISOR, density_positions, position_roles
+from pointsieve.operators.density import CELL_DIVISOR, cells_around, density_points, sparse_positions, with_cells
 from pointsieve.operators.neighbourhood import neighbour_weights
-from pointsieve.session import cut_lineage, join_on
+from pointsieve.session import bounded_broadcast, cut_lineage
 
 # Cell ids pack the two cell indices of non-negative scaled coordinates.
 CELL_STRIDE = 1 << 24
@@ -42,9 +43,8 @@ TASK_EDGES = 1 << 20
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _cell_id(x: Column, y: Column) -> Column:
-    side = F.col("eps") / F.lit(CELL_DIVISOR)
-    return F.floor(x / side) * F.lit(CELL_STRIDE) + F.floor(y / side)
+def _cell_id() -> Column:
+    return F.col("cx") * F.lit(CELL_STRIDE) + F.col("cy")
 
 
 def _leaders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,49 +125,93 @@ def cell_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> Data
     return cut_lineage(look_up(rooted, names, ["root"]).select(*keys, "cell", "comp"))
 
 
+def _core_cells(cores: DataFrame, keys: list[str], x: str, y: str, id_col: str) -> DataFrame:
+    """``(keys, cx, cy, cell, eps, first_id, seen)``: cells with core points, their
+    smallest id and up to four of their positions, one from each quarter."""
+    side = F.col("eps") / F.lit(CELL_DIVISOR)
+    half = [(F.col(v) / side - F.col(c) >= 0.5).alias(f"upper_{c}") for v, c in ((x, "cx"), (y, "cy"))]
+    # Both coordinates must come from one point: equal hashes mean equal positions.
+    by = F.xxhash64(x, y)
+    quarters = cores.groupBy(*keys, "cx", "cy", *half).agg(
+        F.first("eps").alias("eps"), F.min(id_col).alias("first_id"), F.min_by(x, by).alias("x"), F.min_by(y, by).alias("y")
+    )
+    cells = quarters.groupBy(*keys, "cx", "cy").agg(
+        F.first("eps").alias("eps"), F.min("first_id").alias("first_id"), F.collect_list(F.struct("x", "y")).alias("seen")
+    )
+    return cut_lineage(cells.withColumn("cell", _cell_id()))
+
+
+def _linked_cells(cores: DataFrame, cells: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """``(keys, cell, comp)``: core cells and the smallest cell of their component."""
+
+    def close(p: Column, q: Column) -> Column:
+        dx, dy = p["x"] - q["x"], p["y"] - q["y"]
+        return F.sqrt(dx * dx + dy * dy) <= F.col("eps")
+
+    others = cells.select(*keys, "cx", "cy", F.col("cell").alias("dst"), F.col("seen").alias("others"))
+    pairs = cells_around(cells.select(*keys, "cx", "cy", "eps", "seen", F.col("cell").alias("src"))).join(others, [*keys, "cx", "cy"])
+    linked = F.exists("seen", lambda p: F.exists("others", lambda q: close(p, q)))
+    pairs = cut_lineage(pairs.where("src < dst").select(*keys, "src", "dst", linked.alias("linked")))
+    edges = pairs.where("linked").select(*keys, "src", "dst")
+    comps = cell_components(edges, cells, keys)
+    apart = pairs.where("not linked")
+    for end in ("src", "dst"):
+        apart = apart.join(comps.select(*keys, F.col("cell").alias(end), F.col("comp").alias(f"{end}_comp")), [*keys, end])
+    apart = bounded_broadcast(apart.where("src_comp <> dst_comp").select(*keys, "src", "dst"))
+    if apart.isEmpty():
+        return comps
+
+    def positions(end: str) -> DataFrame:
+        own = cores.withColumn(end, _cell_id()).join(apart, [*keys, end])
+        return own.select(*keys, "src", "dst", F.col(x).alias("x"), F.col(y).alias("y"), "eps").distinct()
+
+    queries = cut_lineage(positions("src").withColumnsRenamed({"x": "qx", "y": "qy"}))
+    data = cut_lineage(positions("dst").withColumn("w", F.lit(1)))
+    found = neighbour_weights(queries, data, [*keys, "src", "dst"]).select(*keys, "src", "dst").distinct()
+    return cell_components(edges.unionByName(found), cells, keys)
+
+
+def _border_components(border: DataFrame, cores: DataFrame, names: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """``(keys, x, y, border_component)``: the smallest component with a core point
+    within eps of each border position."""
+    position = [*keys, "x", "y"]
+    near = cut_lineage(cells_around(border.select(*position, "eps", "cx", "cy")).join(names, [*keys, "cx", "cy"]))
+    counted = near.groupBy(*position).agg(F.min("component").alias("border_component"), F.max("component").alias("last"))
+    counted = cut_lineage(counted)
+    single = counted.where("border_component = last").drop("last")
+    several = near.join(counted.where("border_component <> last").select(*position), position)
+    queries = cut_lineage(several.select(*keys, "component", F.col("x").alias("qx"), F.col("y").alias("qy"), "eps").distinct())
+    if queries.isEmpty():
+        return single
+    cells = bounded_broadcast(several.select(*keys, "cx", "cy", "component").distinct())
+    data = cores.join(cells, [*keys, "cx", "cy"]).select(*keys, "component", F.col(x).alias("x"), F.col(y).alias("y"), "eps").distinct()
+    found = neighbour_weights(queries, cut_lineage(data.withColumn("w", F.lit(1))), [*keys, "component"])
+    found = found.groupBy(*keys, F.col("qx").alias("x"), F.col("qy").alias("y")).agg(F.min("component").alias("border_component"))
+    return single.unionByName(found)
+
+
 def density_labels(
     points: DataFrame, keys: list[str], x: str, y: str, id_col: str, eps: str = "eps", min_samples: str = "min_samples"
 ) -> DataFrame:
     """Every row of ``points`` with ``role`` ('core', 'border', 'noise') and
     ``component`` (smallest core id of its component; -1 for noise)."""
-    pts, pos = density_positions(points, keys, x, y, eps, min_samples)
-    roles = cut_lineage(position_roles(pos, keys).withColumn("cell", _cell_id(F.col("x"), F.col("y"))))
-    cores = roles.where("is_core").select(*keys, "x", "y", "w", "eps", "cell")
-    core_queries = cores.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy"), "eps", F.col("cell").alias("qcell"))
-    reach = neighbour_weights(core_queries.drop("qcell"), cores, keys, tag="cell")
-    reach = reach.join(core_queries.select(*keys, "qx", "qy", "qcell"), [*keys, "qx", "qy"])
-    edges = reach.where(F.col("qcell") != F.col("cell")).select(*keys, F.col("qcell").alias("src"), F.col("cell").alias("dst"))
-    comps = cell_components(edges, cores.select(*keys, "cell").distinct(), keys)
-    # Name each component by its smallest core point id.
-    core_rows = join_on(pts, roles.where("is_core").select(*keys, F.col("x").alias(x), F.col("y").alias(y), "cell"), [*keys, x, y])
-    names = (
-        core_rows.join(comps, [*keys, "cell"])
-        .groupBy(*keys, "comp")
-        .agg(F.min(id_col).alias("component"))
-    )
-    cell_names = look_up(comps, names, [*keys, "comp"]).select(*keys, "cell", "component")
-    border = roles.where(~F.col("is_core") & F.col("core_weight").isNotNull())
-    border_q = border.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy"), "eps")
-    border_reach = neighbour_weights(border_q, cores, keys, tag="cell")
-    border_names = (
-        border_reach.join(cell_names, [*keys, "cell"])
-        .groupBy(*keys, "qx", "qy")
-        .agg(F.min("component").alias("border_component"))
-        .select(*keys, F.col("qx").alias("x"), F.col("qy").alias("y"), "border_component")
-    )
-    labelled = (
-        roles.join(cell_names, [*keys, "cell"], "left")
-        .join(border_names, [*keys, "x", "y"], "left")
-        .select(
-            *keys,
-            F.col("x").alias(x),
-            F.col("y").alias(y),
-            F.when(F.col("is_core"), "core").when(F.col("core_weight").isNotNull(), "border").otherwise("noise").alias("role"),
-            F.when(F.col("is_core"), F.col("component"))
-            .when(F.col("core_weight").isNotNull(), F.col("border_component"))
-            .otherwise(F.lit(-1))
-            .cast("long")
-            .alias("component"),
-        )
-    )
-    return join_on(pts, labelled, [*keys, x, y])
+    pts = cut_lineage(density_points(points, keys, x, y, eps, min_samples))
+    placed = with_cells(pts, x, y)
+    sparse = sparse_positions(placed, keys, x, y)
+    role = F.when(F.col("is_core"), "core").when(F.col("core_weight").isNotNull(), "border").otherwise("noise")
+    sparse = sparse.withColumn("role", role)
+    at = [*keys, x, y]
+    roles = sparse.select(*keys, F.col("x").alias(x), F.col("y").alias(y), "role")
+    cores = placed.join(roles.where("role <> 'core'"), at, "left_anti")
+    cells = _core_cells(cores, keys, x, y, id_col)
+    comps = _linked_cells(cores, cells, keys, x, y)
+    own = comps.join(cells.select(*keys, "cell", "cx", "cy", "first_id"), [*keys, "cell"])
+    names = own.groupBy(*keys, "comp").agg(F.min("first_id").alias("component"))
+    names = cut_lineage(look_up(cut_lineage(own), names, [*keys, "comp"]).select(*keys, "cx", "cy", "component"))
+    border = _border_components(sparse.where("role = 'border'"), cores, names, keys, x, y)
+    border = border.withColumnsRenamed({"x": x, "y": y})
+    others = cut_lineage(roles.where("role <> 'core'").join(border, at, "left"))
+    labelled = placed.join(others, at, "left").join(bounded_broadcast(names), [*keys, "cx", "cy"], "left")
+    component = F.when(F.col("role").isNull(), F.col("component")).otherwise(F.coalesce("border_component", F.lit(-1)))
+    labelled = labelled.withColumns({"role": F.coalesce("role", F.lit("core")), "component": component.cast("long")})
+    return labelled.select(*pts.columns, "role", "component")
