@@ -31,10 +31,11 @@ def written_bytes(spark) -> int:
 @pytest.mark.parametrize(
     "query",
     [
+        lambda points: density.radius_counts(points, ["g"], "x", "y"),
         lambda points: density.density_roles(points, ["g"], "x", "y"),
         lambda points: density_labels(points, ["g"], "x", "y", "id"),
     ],
-    ids=["roles", "labels"],
+    ids=["radius counts", "roles", "labels"],
 )
 def test_disk_stays_near_the_size_of_the_points(spark, cloud, query):
     before = written_bytes(spark)
