@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointsieve.operators.clustering import cluster_ordinals
 from pointsieve.operators.components import density_labels
 from pointsieve.functions.numbering import expand_weighted, number_weighted
-from pointsieve.operators.density import density_roles, weighted_positions, radius_counts as count_within
+from pointsieve.operators.density import density_roles, position_counts, weighted_positions, radius_counts as count_within
 from pointsieve.operators.neighbourhood import nearest_other, rank_distances
 from pointsieve.session import bounded_broadcast, cut_lineage
 from pointsieve.plans.cluster_views import clustered_cells
@@ -191,8 +191,9 @@ EVENT_DBSCAN_NOISE_SQL = _noise_sql(
 def event_neighbour_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Ordered same-type event pairs within 0.035 (scaled), self pairs included."""
     pts = _with_defaults(_event_groups(event_points(spark, base)))
-    counted = count_within(pts, EVENT_KEYS, "x_scaled", "y_scaled")
-    return counted.agg(F.sum("neighbours").cast("long").alias("pairs"))
+    pos = cut_lineage(weighted_positions(pts, EVENT_KEYS, "x_scaled", "y_scaled", ["eps"]))
+    pairs = F.sum(F.col("w") * F.col("neighbours")).cast("long")
+    return position_counts(pos, EVENT_KEYS).agg(pairs.alias("pairs"))
 
 
 EVENT_NEIGHBOUR_PAIRS_SQL = f"""
