@@ -3,7 +3,7 @@
 Fixed formats find the certain cases.  Further candidate spans come from broad
 patterns; gradient-boosted trees judge them by their format and surroundings.
 No table says what is personal data, so the trees learn from the certain cases
-of a bounded sample of documents: written as people disguise or shorten them
+of all documents: written as people disguise or shorten them
 ("(at)", no country code) they are examples of personal data, and their digits
 laid out as serial numbers, dates and order numbers are examples of harmless
 text.  A threshold chosen on held-out examples keeps the precision of what the
@@ -47,7 +47,6 @@ ADDRESS = r"@|[(\[]at[)\]]"
 # Words and signs before numbers that name a thing, not a person.
 NAMES_A_THING = r"(?i)(?:#|\b(?:no|nr|id|ref|order|invoice|serial|number)\b[.:]?) ?$"
 CONTEXT = 12
-SAMPLE_DOCUMENTS = 20_000
 LEAST_PRECISION = 0.95
 # Running totals and replacements work on blocks of this many matches and characters.
 BLOCK, CHUNK = 64, 4096
@@ -247,30 +246,33 @@ def _tree(node):
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit_span_model(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS, seed: int = 5) -> SpanModel | None:
-    """Learns from a random sample of about ``documents`` documents at most.
+def fit_span_model(docs: DataFrame, text: str = "text", seed: int = 5) -> SpanModel | None:
+    """Learns from the certain spans of all documents.
 
-    Returns None where the sample holds too few candidates of either class, or
+    Examples with the same features are one row with their number as its weight, so
+    what the trees are fitted to stays small however many documents there are.
+
+    Returns None where the documents hold too few candidates of either class, or
     where no threshold reaches ``LEAST_PRECISION`` on the held-out quarter.
     """
-    share = min(1.0, documents / max(1, docs.count()))
-    sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).sample(share, seed)
-    rows = sample.select(F.explode(_examples(F.col("text"))).alias("e"), F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"))
+    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = whole.select(F.explode(_examples(F.col("text"))).alias("e"), F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"))
     features = _features(F.col("e.value"), F.col("e.before"), F.col("e.after"))
     rows = rows.select(
         F.col("e.label").alias("label"), (F.col("fold") == 0).alias("held_out"), *[f.alias(f"f{i}") for i, f in enumerate(features)]
-    ).persist()
-    counts = {(r["label"], r["held_out"]): r["count"] for r in rows.groupBy("label", "held_out").count().collect()}
+    )
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")).persist()
+    counts = {(r["label"], r["held_out"]): r["n"] for r in rows.groupBy("label", "held_out").agg(F.sum("weight").alias("n")).collect()}
     if min(counts.get((label, False), 0) for label in (0.0, 1.0)) < 5 or not counts.get((1.0, True)):
         rows.unpersist()
         return None
     names = [f"f{i}" for i in range(FEATURES)]
     training = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("not held_out"))
-    fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=seed).fit(training.select("features", "label"))
+    fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=seed, weightCol="weight").fit(training.select("features", "label", "weight"))
     trees = [_tree(t._java_obj.rootNode()) for t in fitted.trees]
     model = SpanModel(trees, list(fitted.treeWeights), 1.0)
     step = F.floor(model.score(F.array(*names)) * 100).alias("step")
-    scored = rows.where("held_out").groupBy(step).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    scored = rows.where("held_out").groupBy(step).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
     rows.unpersist()
     right = total = 0.0
     threshold = None
@@ -281,7 +283,7 @@ def fit_span_model(docs: DataFrame, text: str = "text", documents: int = SAMPLE_
     return None if threshold is None else SpanModel(trees, model.weights, threshold)
 
 
-def find_private_data(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def find_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``certain`` and ``spans``: arrays of (kind, start, end), in code
     points with the end exclusive, by kind and start.
 
@@ -289,7 +291,7 @@ def find_private_data(docs: DataFrame, text: str = "text", documents: int = SAMP
     (emails and phone numbers).  A null or empty text has none.  All rows stay, and
     all columns but given ones named ``certain`` or ``spans``, which are replaced.
     """
-    model = fit_span_model(docs, text, documents)
+    model = fit_span_model(docs, text)
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def judged(certain: Column) -> Column:

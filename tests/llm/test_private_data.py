@@ -97,3 +97,16 @@ def test_trees_add_other_spellings_and_leave_numbers_alone(spark):
     found = private_data.find_private_data(docs).where(F.col("doc_id") >= len(texts)).orderBy("doc_id").collect()
     assert {r["text"]: [r["text"][s["start"] : s["end"]] for s in r["spans"]] for r in found} == added
     assert not any(r["certain"] for r in found)
+
+
+def test_trees_learn_from_every_document(spark, monkeypatch):
+    """Few documents out of many hold personal data, all of it made up: none may be missed."""
+    text = F.when(F.col("id") % 4000 == 7, F.concat(F.lit("call +1 (555) 010-"), F.col("id") % 9000 + 1000, F.lit(" now"))).otherwise("nothing here")
+    docs = spark.range(60_000).select("id", text.alias("text"))
+    seen = []
+    fit = private_data.GBTClassifier.fit
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    private_data.fit_span_model(docs)
+    folds = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
+    examples = docs.where(folds).select(F.explode(private_data._examples(F.col("text")))).count()
+    assert examples > 0 and seen[0].agg(F.sum("weight")).first()[0] == examples
