@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.operators import density
 from pointsieve.operators.components import density_labels
+from pointsieve.operators.neighbourhood import rank_distances
 from pointsieve.session import checkpoint_root
 
 POINTS = 30_000
@@ -33,9 +34,10 @@ def written_bytes(spark) -> int:
     [
         lambda points: density.radius_counts(points, ["g"], "x", "y"),
         lambda points: density.density_roles(points, ["g"], "x", "y"),
+        lambda points: rank_distances(points.withColumn("w", F.lit(1)), ["g"], "min_samples"),
         lambda points: density_labels(points, ["g"], "x", "y", "id"),
     ],
-    ids=["radius counts", "roles", "labels"],
+    ids=["radius counts", "roles", "core distances", "labels"],
 )
 def test_disk_stays_near_the_size_of_the_points(spark, cloud, query):
     before = written_bytes(spark)
