@@ -30,7 +30,7 @@ from pointsieve.operators.zscore import score_zscores
 from pointsieve.plans.cluster_views import DENSITY_K, ZSCORE_K, merge_micro_clusters, micro_clusters
 from pointsieve.plans.common import complete_point_table, dataset_ranges, scale_points
 from pointsieve.plans.density_views import EPS, MIN_SAMPLES
-from pointsieve.session import bounded_broadcast, cut_lineage, output_root
+from pointsieve.session import bounded_broadcast, cut_lineage, output_root, stored
 from pointsieve.sources.lines import parsed_lines, read_csv_positional
 from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
@@ -121,7 +121,7 @@ def file_zscore_outlier_job(spark: SparkSession, base: str) -> DataFrame:
     root = f"{output_root(spark)}/file_zscore_job"
     lines = read_table(spark, base, "point_lines").where(F.col("line") != "")
     rows = parsed_lines(lines).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    flagged = file_outliers(rows.select("line_id", "file_id", "x", "y"))
+    flagged = file_outliers(stored(rows.select("line_id", "file_id", "x", "y"), "file-rows"))
     return _write_partitioned(flagged, f"{root}/outliers", "file_id")
 
 

@@ -24,7 +24,7 @@ from pointsieve.plans.cluster_views import clustered_cells
 from pointsieve.plans.common import SCALED_POINTS_CTE, scaled_point_table
 from pointsieve.plans.density_views import EVENT_KEYS, _event_groups
 from pointsieve.plans.table_views import EVENT_POINTS_CTE, event_points
-from pointsieve.session import bounded_broadcast, output_root
+from pointsieve.session import bounded_broadcast, output_root, stored
 from pointsieve.sources.settings import settings_for
 from pointsieve.sources.store import publish
 from pointsieve.sources.tables import read_table
@@ -242,7 +242,7 @@ FROM e JOIN x USING (dataset_id, i) GROUP BY e.vec_id, e.dataset_id
 def vector_kmeans_lloyd(spark: SparkSession, base: str) -> DataFrame:
     """Reproducible k-means (k = 100) on all positions of scaled well-formed vectors."""
     pts = well_formed_vectors(spark, base).select("vec_id", DS, F.col("scaled").alias("features"))
-    centers, _ = lloyd(pts, DS, "vec_id", 100)
+    centers, _ = lloyd(stored(pts, "vectors"), DS, "vec_id", 100)
     return centers.select(DS, "center_index", "center", "n")
 
 

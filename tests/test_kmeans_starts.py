@@ -82,3 +82,36 @@ def test_seeded_fit_uses_the_settings_and_takes_empty_tables(spark, data_root, t
         rows = spark.read.parquet(f"{base}/{name}.parquet")
         (rows.where("false") if name == "points" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     assert cluster_views.kmeans_fit_seeded(spark, str(tmp_path)).count() == 0
+
+
+def test_many_small_groups_need_no_common_table_of_centres(spark, monkeypatch):
+    rows = [(g, i, p.tolist()) for g, points in scattered(2).items() for i, p in enumerate(points)]
+    points = spark.createDataFrame(rows, SCHEMA)
+
+    def fitted() -> tuple[dict, dict]:
+        centres, assigned = kmeans.lloyd(points, "g", "id", 20, init="parallel")
+        model = {(r["g"], r["center_index"]): (*r["center"], r["n"]) for r in centres.collect()}
+        return model, {(r["g"], r["id"]): (r["center_index"], r["sq_distance"]) for r in assigned.collect()}
+
+    with monkeypatch.context() as large:
+        large.setattr(kmeans, "GATHERED", 1)
+        model, labels = fitted()
+    monkeypatch.setattr(kmeans, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(kmeans, "_assign_by_join", None)
+    again, relabelled = fitted()
+    assert len(relabelled) == len(rows)
+    for one, other in ((model, again), (labels, relabelled)):
+        assert one.keys() == other.keys()
+        assert np.allclose([one[key] for key in one], [other[key] for key in one], rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("dims", [1, 2, 5])
+def test_nearest_centres_of_neighbouring_points(dims):
+    chance = np.random.default_rng(dims)
+    # Coarse positions make many ties, which go to the first centre.
+    points = np.round(chance.normal(0.5, 0.2, (9000, dims)), 2)
+    centres = points[chance.choice(len(points), 60)]
+    points = points[kmeans._leaf_order(points)]
+    squares = sum((points[:, j : j + 1] - centres[:, j]) ** 2 for j in range(dims))
+    place, distance = kmeans._nearest(points, centres)
+    assert (place == squares.argmin(1)).all() and (distance == squares.min(1)).all()
