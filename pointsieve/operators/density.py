@@ -106,6 +106,16 @@ def sparse_positions(points: DataFrame, keys: list[str], x: str, y: str, slack:
     return cut_lineage(roles.drop("w").join(near_core, [*keys, "x", "y"], "left"))
 
 
+def split_by_sparseness(placed: DataFrame, sparse: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The points in the cells of ``sparse`` positions, and all others, which are core.
+
+    Sparse cells hold few points each, so only few rows have to be shuffled to find
+    theirs among the positions."""
+    cell = [*keys, "cx", "cy"]
+    cells = bounded_broadcast(sparse.select(*cell).distinct())
+    return placed.join(cells, cell, "left_semi"), placed.join(cells, cell, "left_anti")
+
+
 def density_points(
     points: DataFrame, keys: list[str], x: str, y: str, eps: str = "eps", min_samples: str = "min_samples"
 ) -> DataFrame:
@@ -126,8 +136,12 @@ def density_roles(
 ) -> DataFrame:
     """Every row of ``points`` with ``is_core`` and ``is_noise``."""
     pts = density_points(points, keys, x, y, eps, min_samples)
-    sparse = sparse_positions(with_cells(pts, x, y), keys, x, y, slack)
+    placed = with_cells(pts, x, y)
+    sparse = sparse_positions(placed, keys, x, y, slack)
     noise = ~F.col("is_core") & F.col("core_weight").isNull()
     roles = sparse.select(*keys, F.col("x").alias(x), F.col("y").alias(y), "is_core", noise.alias("is_noise"))
-    found = pts.join(roles, [*keys, x, y], "left")
-    return found.withColumns({"is_core": F.coalesce("is_core", F.lit(True)), "is_noise": F.coalesce("is_noise", F.lit(False))})
+    searched, dense = split_by_sparseness(placed, sparse, keys)
+    found = searched.join(roles, [*keys, x, y])
+    dense = dense.withColumns({"is_core": F.lit(True), "is_noise": F.lit(False)})
+    columns = [*keys, x, y, *[c for c in pts.columns if c not in (*keys, x, y)], "is_core", "is_noise"]
+    return found.select(*columns).unionByName(dense.select(*columns))

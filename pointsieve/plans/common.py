@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.functions.scaling import column_ranges, minmax_scale
+from pointsieve.session import stored
 from pointsieve.sources.points import complete_points, read_points
 
 # DuckDB prelude shared by the SQL statements of the point queries: complete
@@ -41,8 +42,11 @@ cells AS (
 
 
 def complete_point_table(spark: SparkSession, base: str) -> DataFrame:
-    """Complete points, one row per point_id: point_id, dataset_id, x, y."""
-    return complete_points(read_points(spark, base).select("point_id", "dataset_id", "x", "y"))
+    """Complete points, one row per point_id: point_id, dataset_id, x, y.
+
+    They are written once: ranges, scaling and all that follows read them again, and
+    each would shuffle all points anew to find the copies."""
+    return stored(complete_points(read_points(spark, base).select("point_id", "dataset_id", "x", "y")), "points")
 
 
 def dataset_ranges(points: DataFrame) -> DataFrame:
