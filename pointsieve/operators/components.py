@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.lookup import look_up
-from pointsieve.operators.density import CELL_DIVISOR, cells_around, density_points, sparse_positions, with_cells
+from pointsieve.operators.density import CELL_DIVISOR, cells_around, density_points, sparse_positions, split_by_sparseness, with_cells
 from pointsieve.operators.neighbourhood import neighbour_weights
 from pointsieve.session import bounded_broadcast, cut_lineage
 
@@ -194,15 +194,18 @@ def density_labels(
     points: DataFrame, keys: list[str], x: str, y: str, id_col: str, eps: str = "eps", min_samples: str = "min_samples"
 ) -> DataFrame:
     """Every row of ``points`` with ``role`` ('core', 'border', 'noise') and
-    ``component`` (smallest core id of its component; -1 for noise)."""
-    pts = cut_lineage(density_points(points, keys, x, y, eps, min_samples))
+    ``component`` (smallest core id of its component; -1 for noise).
+
+    ``points`` are read several times and should be materialised."""
+    pts = density_points(points, keys, x, y, eps, min_samples)
     placed = with_cells(pts, x, y)
     sparse = sparse_positions(placed, keys, x, y)
     role = F.when(F.col("is_core"), "core").when(F.col("core_weight").isNotNull(), "border").otherwise("noise")
     sparse = sparse.withColumn("role", role)
     at = [*keys, x, y]
     roles = sparse.select(*keys, F.col("x").alias(x), F.col("y").alias(y), "role")
-    cores = placed.join(roles.where("role <> 'core'"), at, "left_anti")
+    searched, dense = split_by_sparseness(placed, sparse, keys)
+    cores = dense.unionByName(searched.join(roles.where("role <> 'core'"), at, "left_anti").select(*placed.columns))
     cells = _core_cells(cores, keys, x, y, id_col)
     comps = _linked_cells(cores, cells, keys, x, y)
     own = comps.join(cells.select(*keys, "cell", "cx", "cy", "first_id"), [*keys, "cell"])
@@ -211,7 +214,8 @@ def density_labels(
     border = _border_components(sparse.where("role = 'border'"), cores, names, keys, x, y)
     border = border.withColumnsRenamed({"x": x, "y": y})
     others = cut_lineage(roles.where("role <> 'core'").join(border, at, "left"))
-    labelled = placed.join(others, at, "left").join(bounded_broadcast(names), [*keys, "cx", "cy"], "left")
+    found = searched.join(others, at, "left").unionByName(dense, allowMissingColumns=True)
+    labelled = found.join(bounded_broadcast(names), [*keys, "cx", "cy"], "left")
     component = F.when(F.col("role").isNull(), F.col("component")).otherwise(F.coalesce("border_component", F.lit(-1)))
     labelled = labelled.withColumns({"role": F.coalesce("role", F.lit("core")), "component": component.cast("long")})
     return labelled.select(*pts.columns, "role", "component")
