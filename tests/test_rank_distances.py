@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pointsieve.operators import disks
 from pointsieve.operators.neighbourhood import rank_distances
 from pointsieve.plans import density_views, point_views
 
@@ -51,3 +52,27 @@ def test_core_distance_curve(spark, data_root):
         assert np.allclose(rows.distance.to_numpy(), distances, rtol=1e-12, atol=0)
         seen += 1
     assert seen
+
+
+def test_dense_clouds_measure_few_distances(monkeypatch):
+    """Clouds made up for the test: tight clusters far apart hold nearly all points, so
+    no one radius suits both them and the points between."""
+    chance = np.random.default_rng(3)
+    xy = np.concatenate([chance.normal(c, 1e-5, (4000, 2)) for c in (0.1, 0.5, 0.9)] + [chance.random((300, 2))])
+    measured = []
+    reach = disks._reach
+    monkeypatch.setattr(disks, "_reach", lambda qx, qy, x, *rest: measured.append(len(qx) * len(x)) or reach(qx, qy, x, *rest))
+    found = disks.ranked_distances(*xy.T, *xy.T, np.ones(len(xy), np.int64), 57, np.inf)
+    assert sum(measured) < len(xy) * 57 * 40
+    some = chance.choice(len(xy), 500)
+    apart = xy[some, None] - xy
+    assert (found[some] == np.sort(np.sqrt(apart[..., 0] * apart[..., 0] + apart[..., 1] * apart[..., 1]), 1)[:, 56]).all()
+
+
+def test_large_groups_are_searched_in_tiles(spark):
+    chance = np.random.default_rng(4)
+    xy = np.concatenate([chance.normal(0.4, 0.01, (900, 2)), chance.random((100, 2))])
+    rows = pd.DataFrame({"g": 1, "x": xy[:, 0], "y": xy[:, 1], "w": 1, "wanted": 9})
+    found = rank_distances(spark.createDataFrame(rows), ["g"], "wanted", leaf_rows=100).toPandas()
+    expected = dict(zip(map(tuple, xy.tolist()), all_distances(xy)[:, 8]))
+    assert {(r.x, r.y): r.distance for r in found.itertuples()} == pytest.approx(expected, rel=1e-12)
