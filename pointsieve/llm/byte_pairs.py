@@ -44,6 +44,22 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def encode_whole(coder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of one text, in which special tokens of the coder count as such.  Of a run
+    of white space the pattern leaves the last character to what follows, unless that
+    is a special token or nothing."""
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not any(text.startswith(s, end) for s in coder.special_tokens_set):
+            end -= 1
+        parts.append(coder.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        parts.append(coder._encode_single_piece(text[run.start() : end]))
+        done = end
+    parts.append(coder.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate([np.asarray(p, np.uint32) for p in parts])
+
+
 class BytePairCodec:
     """Encodes and decodes with one vocabulary file (tokenizers JSON format)."""
 
@@ -83,18 +99,7 @@ class BytePairCodec:
         return free.ravel()
 
     def _encode_text(self, text: str) -> np.ndarray:
-        """Ids of one text.  Of a run of white space the pattern leaves the last
-        character to what follows, unless that is a special token or nothing."""
-        parts, done = [], 0
-        for run in LONG_SPACE.finditer(text):
-            end = run.end()
-            if end < len(text) and not any(text.startswith(s.decode(), end) for s in self.special):
-                end -= 1
-            parts.append(self.coder.encode_to_numpy(text[done : run.start()], allowed_special="all"))
-            parts.append(self.coder._encode_single_piece(text[run.start() : end]))
-            done = end
-        parts.append(self.coder.encode_to_numpy(text[done:], allowed_special="all"))
-        return np.concatenate([np.asarray(p, np.uint32) for p in parts])
+        return encode_whole(self.coder, text)
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each piece, end to end, and the number of ids of each.  Short

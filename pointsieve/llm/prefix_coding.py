@@ -40,6 +40,19 @@ ASCII_PATTERN = PATTERN.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9").rep
 BORDER = regex.compile(r"(?<=\S)\s")
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file (tiktoken format) with their ids."""
+    with open(path, "rb") as file:
+        pairs = [line.split() for line in file if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+def token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
+
+
 class PrefixTable:
     """A piece of text with the last token of each of its prefixes."""
 
@@ -93,9 +106,7 @@ class PrefixCoder:
 
     def __init__(self, path: str, limit: int = KNOWN):
         self.limit = limit
-        with open(path, "rb") as file:
-            pairs = [line.split() for line in file if line.strip()]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = read_ranks(path)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
@@ -214,7 +225,7 @@ class PrefixCoder:
     @cached_property
     def table(self) -> pa.Array:
         """The bytes of each id."""
-        return pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.binary())
+        return token_table(self.ranks)
 
 
 @lru_cache(maxsize=2)

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 
 from pointsieve.session import scratch_path
 
+# Bytes of a row group, which is written from memory and read by one task: with many
+# groups in a file, wide rows spread over as many tasks as the file's size asks for.
+ROW_GROUP = 8 << 20
+
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with columns named c0, c1, ..., which clash with no helper column,
@@ -21,5 +25,5 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in a fresh folder of the shared scratch space."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,10 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.prefix_coding import coder, id_lists, spelt
+from pointsieve.llm.byte_pairs import PATTERN, encode_whole
+from pointsieve.llm.prefix_coding import id_lists, read_ranks, spelt, token_table
 from pointsieve.llm.storage import written
 from pointsieve.llm.text_blocks import binary_column, flat_bytes, row_slices
 
@@ -35,8 +37,14 @@ LINKS = list(KINDS)
 # Bytes of text and links that are worked on at once.
 BLOCK_BYTES = 1 << 18
 BLOCK_LINKS = 1 << 17
-# Pieces that the encoder remembers, beside the other model and the links.
-KNOWN = 100_000
+
+
+@lru_cache(maxsize=2)
+def rank_model(path: str) -> tuple[tiktoken.Encoding, pa.Array]:
+    """An encoder by a rank file, without special tokens, and the bytes of each of its
+    ids."""
+    ranks = read_ranks(path)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), token_table(ranks)
 
 
 @lru_cache(maxsize=2)
@@ -87,12 +95,11 @@ def link_tokens(docs: DataFrame, ranks: str, pieces: str, text: str = "text") ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, b_tokens = piece_model(pieces)
-        encoder = coder(ranks, KNOWN)
-        a_tokens = encoder.table
+        encoder, a_tokens = rank_model(ranks)
         for batch in batches:
             for part in row_slices(batch, pc.binary_length(batch.column(len(others) + 1)), BLOCK_BYTES):
                 texts = part.column(len(others) + 1).to_pylist()
-                a_ids = id_lists([encoder.encode(f" {t}") if t else [] for t in texts])
+                a_ids = id_lists([encode_whole(encoder, f" {t}") if t else [] for t in texts])
                 b_ids = id_lists(model.encode(texts, num_threads=1))
                 whole = pa.array([f" {t}".encode() if t else b"" for t in texts], pa.binary())
                 same = pc.and_(pc.equal(spelt(a_ids, a_tokens), whole), pc.equal(spelt(b_ids, b_tokens), whole))
@@ -113,7 +120,7 @@ def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     """Slices of the rows, each with a table of its links (as far as the
     batches hold them) and of the place of their row in the slice."""
     # Workers are used again: what they know for encoding only takes room now.
-    coder.cache_clear()
+    rank_model.cache_clear()
     piece_model.cache_clear()
     for batch in batches:
         for part in row_slices(batch, pc.binary_length(batch.column("a_link")), 4 * BLOCK_LINKS):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -162,3 +163,19 @@ def test_alignment_equals_all_pairs_of_tokens(spark, ranks, library, monkeypatch
         assert (r["n_best"], r["count_sum"]) == (sum(counts[x] == most[x[1]] for x in own), sum(counts[x] for x in own))
     none = token_alignment.link_tokens(rows.where(F.lit(False)), ranks, pieces)
     assert token_alignment.score_links(none, token_alignment.count_pairs(none)).count() == 0
+
+
+def test_alignment_of_words_that_never_recur_takes_little_longer_than_encoding(spark, ranks, library):
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    letters = np.random.default_rng(4).integers(97, 123, (250_000, 12), np.uint8)
+    letters[:, -1] = 32
+    text = letters.tobytes().decode()
+    rows = spark.createDataFrame([(0, "a few words"), (1, text)], "doc_id long, text string").coalesce(1)
+    token_alignment.link_tokens(rows.where("doc_id = 0"), ranks, pieces)  # starts the worker
+    begin = time.perf_counter()
+    library.encode_ordinary(text)
+    token_alignment.piece_model(pieces)[0].encode(text)
+    plain = time.perf_counter() - begin
+    begin = time.perf_counter()
+    token_alignment.link_tokens(rows, ranks, pieces)
+    assert time.perf_counter() - begin < 2 + 3 * plain
